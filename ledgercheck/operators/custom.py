@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_code_with_tasks
 from .rules import REJECT, Rule
 
 _RESULT = T.StructType(
@@ -66,6 +67,7 @@ def python_rule(
     function raises, the record fires with action REJECT, a null field and a
     message naming the error.
     """
+    ship_code_with_tasks()
     cols = [F.col(c) if isinstance(c, str) else c for c in inputs]
     slot = f"_l_py_{rule_id}"
     result = F.col(slot)

@@ -32,8 +32,9 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_columns(predicted: Column, truth: Column = F.col("is_flagged")) -> list[Column]:
-    """tp, fp, fn, tn counts over labelled rows."""
+def confusion_columns(predicted: Column, truth: Column | None = None) -> list[Column]:
+    """tp, fp, fn, tn counts over labelled rows (``truth`` defaults to is_flagged)."""
+    truth = F.col("is_flagged") if truth is None else truth
     labelled = truth.isNotNull()
     return [
         F.count_if(labelled & predicted & truth).alias("tp"),

@@ -184,3 +184,28 @@ def status_distribution(results: DataFrame) -> DataFrame:
     return counts.crossJoin(F.broadcast(total)).select(
         "validation_status", "tx_count", (F.col("tx_count") / F.col("_l_total")).alias("share")
     ).orderBy(F.desc("tx_count"))
+
+
+def duplicate_transaction_ids(transactions: DataFrame) -> DataFrame:
+    """Transaction ids (stripped, case kept) on more than one landed row.
+
+    ``distinct_versions`` counts distinct rows ignoring where and when they
+    landed; null and NaN amounts each count as one value.
+    """
+    from ..functions.text import clean_text
+
+    content = [c for c in transactions.columns if c not in ("source_file", "line_no", "landed_at")]
+    keyed = transactions.withColumn("_l_key", clean_text(F.col("transaction_id"))).where(
+        F.col("_l_key").isNotNull()
+    )
+    grouped = keyed.groupBy("_l_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(F.struct(*content)).alias("distinct_versions"),
+        (F.count_distinct(F.struct("amount")) > 1).alias("amounts_differ"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    return grouped.where(F.col("records") > 1).select(
+        F.col("_l_key").alias("transaction_id"), "records", "distinct_versions", "amounts_differ",
+        "first_landed", "last_landed",
+    )

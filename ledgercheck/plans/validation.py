@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import chain
 from ..operators import fields as fd
-from ..operators.rules import RULE_IDS, Rule, RuleConfigError, build_rules, merge_config
+from ..operators.rules import FACTORIES, RULE_IDS, Rule, RuleConfigError, build_rules, merge_config, schema_checks
 from ..operators.running_total import DEFAULT_SLICE_SECONDS, with_daily_running_total
 
 log = logging.getLogger("ledgercheck")
@@ -58,11 +58,15 @@ def without_total(df: DataFrame, supplied: Column | None = None) -> DataFrame:
     return df.withColumn(fd.TOTAL, supplied.cast("double") if supplied is not None else F.lit(None).cast("double"))
 
 
-def with_verdicts(df: DataFrame, rules: Sequence[Rule], evaluated_at: str | None = None) -> DataFrame:
-    """Append the verdict columns for ``rules``; helper columns stay."""
+def with_verdicts(df: DataFrame, rules: Sequence[Rule], evaluated_at: str | Column | None = None) -> DataFrame:
+    """Append the verdict columns for ``rules``; helper columns stay.
+
+    ``evaluated_at`` is the run time as text, or a Column (streams pass the
+    micro-batch time); by default the time the plan is built.
+    """
     hits = chain.with_hits(df, rules)
     cols = chain.verdict_columns(rules)
-    cols["evaluated_at"] = F.lit(evaluated_at or run_stamp())
+    cols["evaluated_at"] = evaluated_at if isinstance(evaluated_at, Column) else F.lit(evaluated_at or run_stamp())
     return hits.withColumns(cols)
 
 
@@ -140,12 +144,10 @@ def run_batch(
 
 def rule_alone(transactions: DataFrame, rule_id: str, config: Mapping | None = None) -> DataFrame:
     """One rule on every row, with no other rule's result: fires and field."""
-    rule = {r: f for r, f in ((r, None) for r in RULE_IDS)}
-    if rule_id not in rule:
+    if rule_id not in FACTORIES:
         raise RuleConfigError(f"unknown rule {rule_id!r}")
-    from ..operators.rules import FACTORIES
-
-    spec = FACTORIES[rule_id](merge_config(config)[rule_id])
+    params = merge_config(config)[rule_id]
+    spec = FACTORIES[rule_id](params)
     typed = fd.with_typed_fields(transactions)
     if rule_id == "RG-002":
         typed = with_day_total(typed)
@@ -155,14 +157,33 @@ def rule_alone(transactions: DataFrame, rule_id: str, config: Mapping | None = N
         cols.append(F.col(fd.TOTAL).alias("daily_accumulated_usd"))
     cols += [fires.alias("fires"), F.when(fires, spec.field).alias("field")]
     if rule_id == "RG-008":
-        from ..operators.rules import schema_checks
-
-        missing_checks, invalid_checks = schema_checks(merge_config(config)["RG-008"])
+        missing_checks, invalid_checks = schema_checks(params)
         cols.append(F.array_compact(F.array(*[F.when(c, F.lit(f)) for f, c in missing_checks])).alias("missing_fields"))
         cols.append(F.array_compact(F.array(*[F.when(c, F.lit(f)) for f, c in invalid_checks])).alias("invalid_fields"))
     return typed.select(*cols)
 
 
+def schema_problem_counts(transactions: DataFrame, config: Mapping | None = None) -> DataFrame:
+    """Per required field: rows lacking it and rows with an invalid value, zeros kept.
+
+    Judged on every row, not cut by other rules; one aggregate pass.
+    """
+    params = merge_config(config)["RG-008"]
+    missing_checks, invalid_checks = schema_checks(params)
+    invalid_by_field = dict(invalid_checks)
+    typed = fd.with_typed_fields(transactions)
+    aggs = []
+    for i, (f, miss) in enumerate(missing_checks):
+        aggs.append(F.count_if(miss).alias(f"m{i}"))
+        aggs.append(F.count_if(invalid_by_field[f]).alias(f"i{i}") if f in invalid_by_field
+                    else F.lit(0).cast("bigint").alias(f"i{i}"))
+    rows = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"m{i}").alias("missing_rows"), F.col(f"i{i}").alias("invalid_rows"))
+        for i, (f, _) in enumerate(missing_checks)
+    ])
+    return typed.agg(*aggs).select(F.inline(rows))
+
+
 def daily_running_total(transactions: DataFrame) -> DataFrame:
     """Each row's account total for its UTC day, itself included."""
     typed = with_day_total(fd.with_typed_fields(transactions))
@@ -196,18 +217,28 @@ def validate_with_context(transactions: DataFrame, config: Mapping | None = None
     return with_verdicts(typed, rules).select(*ROW_REF, *SHORT_VERDICT)
 
 
-def verdict_document(rules: Sequence[Rule], transaction_id: Column) -> Column:
-    """The online verdict as one JSON object; nulls written, never omitted."""
+def verdict_document(rules: Sequence[Rule], transaction_id: Column, unreadable: Column | None = None) -> Column:
+    """The online verdict as one JSON object; nulls written, never omitted.
+
+    Where ``unreadable`` is true the record was never judged: no violations.
+    """
+    violations = chain.violations_array(rules)
+    if unreadable is not None:
+        violations = F.when(unreadable, F.array().cast(violations_type())).otherwise(violations)
     doc = F.struct(
         transaction_id.alias("transaction_id"),
         F.col("validation_status").alias("status"),
         F.col("evaluated_at").alias("evaluated_at"),
-        chain.violations_array(rules).alias("violations"),
+        violations.alias("violations"),
         F.col("rules_evaluated").alias("rules_evaluated"),
     )
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
 
+def violations_type() -> str:
+    return "array<struct<rule_id:string,severity:string,message:string,field:string>>"
+
+
 def verdict_json(transactions: DataFrame, config: Mapping | None = None) -> DataFrame:
     """Each row's verdict rendered as the online path's JSON document."""
     rules = build_rules(config)

@@ -41,3 +41,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
         cp = output_root(spark) + "/ledgercheck/_checkpoints"
         spark.sparkContext.setCheckpointDir(cp)
     return cp.rstrip("/")
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's code inside pickled Python functions.
+
+    Python workers then run pandas UDFs of this package even where the
+    package is not installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.rsplit(".", 1)[0]])
