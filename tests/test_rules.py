@@ -39,7 +39,7 @@ ALONE = [
     ("RG-004", {"currency": "USD"}, None, False),
     ("RG-004", {"currency": "DOP"}, None, False),
     ("RG-004", {"currency": "eur"}, None, False),
-    ("RG-004", {"currency": " Usd "}, None, False),
+    ("RG-004", {"currency": " Usd\u00a0"}, None, False),
     ("RG-004", {"currency": "IRR"}, None, True),
     ("RG-004", {"currency": "KPW"}, None, True),
     ("RG-004", {"currency": "BTC"}, None, True),
