@@ -32,7 +32,7 @@ def parse_double(text: Column) -> Column:
     inf = F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (
         F.when(text.rlike(INFINITY_PATTERN), inf)
-        .when(text.rlike(NUMBER_PATTERN), F.regexp_replace(text, "_", "").try_cast("double"))
+        .when(text.rlike(NUMBER_PATTERN), F.replace(text, F.lit("_"), F.lit("")).try_cast("double"))
     )
 
 
@@ -48,23 +48,22 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """UTC instant from ISO 8601 text; no zone means UTC; junk gives null."""
-    def ext(i: int) -> Column:
-        return F.regexp_extract(text, EXTENDED_TS_PATTERN, i)
-
-    def bas(i: int) -> Column:
-        return F.regexp_extract(text, BASIC_TS_PATTERN, i)
-
-    ext_zone = F.when(ext(8).isin("", "Z"), F.lit("+00:00")).otherwise(ext(8))
-    ext_canon = F.concat(
-        ext(1), F.lit("-"), ext(2), F.lit("-"), ext(3), F.lit("T"), ext(4), F.lit(":"), ext(5),
-        F.lit(":"), F.when(ext(6) == "", F.lit("00")).otherwise(ext(6)),
-        F.when(ext(7) == "", F.lit("")).otherwise(F.concat(F.lit("."), ext(7))),
-        ext_zone,
+    """UTC instant from ISO 8601 text; no zone means UTC; junk gives null.
+
+    One anchored pattern test decides the shape; the canonical form Spark's
+    cast reads is then built with plain string functions.
+    """
+    ext = F.replace(text, F.lit(" "), F.lit("T"))
+    has_seconds = F.substring(ext, 17, 1) == ":"
+    with_seconds = F.when(has_seconds, ext).otherwise(
+        F.concat(F.substring(ext, 1, 16), F.lit(":00"), F.substring(ext, 17, 1000))
     )
+    zone = F.regexp_extract(with_seconds, r"(Z|[+-]\d{2}:\d{2})$", 1)
+    ext_canon = F.when(zone == "", F.concat(with_seconds, F.lit("+00:00"))).otherwise(with_seconds)
     bas_canon = F.concat(
-        bas(1), F.lit("-"), bas(2), F.lit("-"), bas(3), F.lit("T"), bas(4), F.lit(":"), bas(5),
-        F.lit(":"), bas(6), F.lit("+00:00"),
+        F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"), F.substring(text, 7, 2),
+        F.lit("T"), F.substring(text, 10, 2), F.lit(":"), F.substring(text, 12, 2), F.lit(":"),
+        F.substring(text, 14, 2), F.lit("+00:00"),
     )
     return (
         F.when(text.rlike(EXTENDED_TS_PATTERN), ext_canon.try_cast("timestamp"))

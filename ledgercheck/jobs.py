@@ -17,9 +17,9 @@ from .operators.custom import column_rule, python_rule, raised
 from .operators.rules import ALTA, CRITICA, REVIEW, build_rules
 from .plans import approx, channels, configurations, effectiveness, fraud_model, incremental, profiling, reports
 from .plans import validation as val
-from .session import checkpoint_folder, run_folder, use_utc
+from .session import checkpoint_folder, output_root, run_folder, use_utc
 from .sources import csv_lines, json_messages, results
-from .sources.tables import table
+from .sources.tables import fingerprint, has_table, spread, table
 from .streaming import online
 
 
@@ -28,7 +28,16 @@ def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.validate_batch(_tx(spark, data_dir))
+    """The results table the reports read: written once per input, then reused.
+
+    Its folder is keyed by the landed files (names, sizes, modification
+    times) and the library version, so changed input is validated afresh.
+    """
+    path = f"{data_dir.rstrip('/')}/transactions.parquet"
+    folder = f"{output_root(spark)}/ledgercheck/results/{fingerprint(spark, path, 'default-rules')}"
+    if not has_table(spark, folder):
+        val.run_batch(spark, _tx(spark, data_dir), folder)
+    return spread(spark.read.parquet(folder))
 
 
 # -- batch validation ---------------------------------------------------------
@@ -41,7 +50,7 @@ def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_batch_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results table as a lazy DataFrame, nothing written."""
-    return _results(spark, data_dir)
+    return val.validate_batch(_tx(spark, data_dir))
 
 
 def violation_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,53 +160,61 @@ def upsert_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- sources ------------------------------------------------------------------
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "csv_feed", spread_out=True)
+
+
+def _messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "json_messages", spread_out=True)
+
+
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.ingest_csv(table(spark, data_dir, "csv_feed"))
+    return csv_lines.ingest_csv(_feed(spark, data_dir))
 
 
 def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_messages.ingest_json(table(spark, data_dir, "json_messages"))
+    return json_messages.ingest_json(_messages_table(spark, data_dir))
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.write_quarantine(table(spark, data_dir, "csv_feed"), run_folder(spark, "quarantine"))
+    return csv_lines.write_quarantine(_feed(spark, data_dir), run_folder(spark, "quarantine"))
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channels.normalize_transactions(table(spark, data_dir, "csv_feed"))
+    return channels.normalize_transactions(_feed(spark, data_dir))
 
 
 def write_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results as headed CSV and return the folder read back."""
     folder = run_folder(spark, "results_csv")
-    results.write_csv(_results(spark, data_dir), folder)
+    results.write_csv(val.validate_batch(_tx(spark, data_dir)), folder)
     return results.read_csv(spark, folder)
 
 
 def load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results CSV, then reload it as the ``validation_results`` view."""
     folder = run_folder(spark, "results_csv")
-    results.write_csv(_results(spark, data_dir), folder)
+    results.write_csv(val.validate_batch(_tx(spark, data_dir)), folder)
     results.load_results(spark, folder)
     return spark.table(results.RESULTS_VIEW)
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channels.run_csv_batch(table(spark, data_dir, "csv_feed"), run_folder(spark, "partner_results"))
+    return channels.run_csv_batch(_feed(spark, data_dir), run_folder(spark, "partner_results"))
 
 
 def validate_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channels.validate_json_messages(table(spark, data_dir, "json_messages"))
+    return channels.validate_json_messages(_messages_table(spark, data_dir))
 
 
 def validate_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.validate_all_channels(
-        _tx(spark, data_dir), table(spark, data_dir, "csv_feed"), table(spark, data_dir, "json_messages")
+        _tx(spark, data_dir), _feed(spark, data_dir), _messages_table(spark, data_dir), stage=True
     )
 
 
 def validate_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channels.validate_corrupt_rows(table(spark, data_dir, "csv_feed"), table(spark, data_dir, "json_messages"))
+    return channels.validate_corrupt_rows(_feed(spark, data_dir), _messages_table(spark, data_dir))
 
 
 # -- reports --------------------------------------------------------------------
@@ -236,8 +253,8 @@ def account_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = val.with_day_total(fd.with_typed_fields(_tx(spark, data_dir))).select(
-        "source_file", "line_no", "transaction_id", "account_id", fd.v("timestamp").alias("timestamp"),
+    totals = val.with_landed_total(_tx(spark, data_dir)).select(
+        "source_file", "line_no", "transaction_id", "account_id", "timestamp",
         "landed_at", F.col(fd.TOTAL).alias("daily_accumulated_usd"),
     )
     return reports.daily_limit_breaches(totals)
@@ -420,4 +437,4 @@ def stream_quarantine_corrupt(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship batch validation as a lazy DataFrame."""
     use_utc(spark)
-    return _results(spark, data_dir)
+    return val.validate_batch(_tx(spark, data_dir))

@@ -110,14 +110,17 @@ def _parse_text(name: str, t: Column) -> Column:
     return parse.parse_boolean(t)
 
 
-def typed_from_text(df: DataFrame, source: dict[str, Column] | None = None) -> dict[str, Column]:
-    """Typed values and the unusable-field list for raw text fields.
+TEXT_PREFIX = "_t_"
+
+
+def with_text_fields(df: DataFrame, source: dict[str, Column] | None = None) -> DataFrame:
+    """Add typed views over raw text fields (partner CSV, online JSON).
 
     ``source`` maps a field to the column holding its text; by default the
-    column of the same name, or null when the table lacks it.
+    column of the same name, or null when the table lacks it. Stripped text is
+    computed once in its own projection and the parsers read that column.
     """
-    out: dict[str, Column] = {}
-    flags = []
+    stripped = {}
     for f in FIELDS:
         if source and f in source:
             src = source[f]
@@ -125,28 +128,19 @@ def typed_from_text(df: DataFrame, source: dict[str, Column] | None = None) -> d
             src = F.col(f)
         else:
             src = F.lit(None).cast("string")
-        t = text.clean_text(src)
-        typed = _parse_text(f, t)
-        out[f] = typed
-        flags.append(F.when(t.isNotNull() & typed.isNull(), F.lit(f)))
+        stripped[TEXT_PREFIX + f] = text.clean_text(src)
+    staged = df.withColumns(stripped)
+    typed = {}
+    for f in FIELDS:
+        t = F.col(TEXT_PREFIX + f)
+        typed[PREFIX + f] = _parse_text(f, t)
         if f in QUOTED_FIELDS:
-            out[RAW_PREFIX + f] = t
-    out[INVALID] = F.array_compact(F.array(*flags))
-    return out
-
-
-def with_text_fields(df: DataFrame, source: dict[str, Column] | None = None) -> DataFrame:
-    """Add typed views over raw text fields (partner CSV, online JSON)."""
-    typed = typed_from_text(df, source)
-    cols = {}
-    for k, c in typed.items():
-        if k == INVALID or k.startswith(RAW_PREFIX):
-            cols[k] = c
-        else:
-            cols[PREFIX + k] = c
-    return df.withColumns(cols)
+            typed[RAW_PREFIX + f] = t
+    staged = staged.withColumns(typed)
+    flags = [F.when(F.col(TEXT_PREFIX + f).isNotNull() & F.col(PREFIX + f).isNull(), F.lit(f)) for f in FIELDS]
+    return staged.withColumn(INVALID, F.array_compact(F.array(*flags))).drop(*stripped)
 
 
 def drop_internal(df: DataFrame) -> DataFrame:
     """Remove every helper column added by this package."""
-    return df.drop(*[c for c in df.columns if c.startswith(("_v_", "_r_", "_h_", "_g_", "_l_"))])
+    return df.drop(*[c for c in df.columns if c.startswith(("_v_", "_r_", "_h_", "_g_", "_l_", "_t_"))])

@@ -48,7 +48,7 @@ def with_daily_running_total(
     """
     if slice_seconds <= 0:
         raise ValueError("slice_seconds must be positive")
-    t = F.col(ts)
+    t = F.col(ts).cast("timestamp")
     own = contribution(F.col(amount))
     micros = slice_seconds * 1_000_000
     keyed = df.withColumns(
@@ -88,5 +88,5 @@ def with_daily_running_total(
         out, F.when(t.isNull(), F.col("_l_own")).otherwise(F.col("_l_offset") + F.col("_l_local"))
     )
     if day_out:
-        result = result.withColumn(day_out, F.to_date(t))
+        result = result.withColumn(day_out, F.to_date(F.col(ts).cast("timestamp")))
     return result.drop(*slice_keys, "_l_own", "_l_part", "_l_local", "_l_offset")

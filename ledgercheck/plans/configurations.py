@@ -21,7 +21,7 @@ from ..operators import chain
 from ..operators import fields as fd
 from ..operators.rules import Rule, RuleConfigError, build_rules
 from .effectiveness import confusion_columns, scores
-from .validation import ROW_REF, with_day_total
+from .validation import ROW_REF, with_landed_total
 
 log = logging.getLogger("ledgercheck")
 
@@ -83,7 +83,7 @@ def _per_config(typed: DataFrame, accepted: Mapping[str, list[Rule]]) -> tuple[D
 def configured_verdicts(transactions: DataFrame, accepted: Mapping[str, list[Rule]],
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (configuration, input row): ROW_REF, ``keep`` columns and the verdict."""
-    typed = with_day_total(fd.with_typed_fields(transactions))
+    typed = fd.with_typed_fields(with_landed_total(transactions))
     typed, verdicts = _per_config(typed, accepted)
     if not verdicts:
         empty = "array<struct<config_name:string,validation_status:string,violated_rules:string," \
@@ -123,7 +123,7 @@ def config_verdict_diff(transactions: DataFrame, settings: DataFrame, baseline:
     accepted = accepted_rules(configs_from_settings(settings))
     if baseline not in accepted:
         raise RuleConfigError(f"baseline configuration {baseline!r} is missing or refused")
-    typed = with_day_total(fd.with_typed_fields(transactions))
+    typed = fd.with_typed_fields(with_landed_total(transactions))
     typed, verdicts = _per_config(typed, accepted)
     names = list(accepted)
     base_status = verdicts[names.index(baseline)]["validation_status"]
@@ -143,7 +143,7 @@ def config_verdict_diff(transactions: DataFrame, settings: DataFrame, baseline:
 def rule_threshold_sweep(transactions: DataFrame, limits: tuple[float, ...] = THRESHOLD_SWEEP,
                          base_config: Mapping | None = None) -> DataFrame:
     """Verdict counts and fraud detection for a range of daily limits, one pass."""
-    typed = with_day_total(fd.with_typed_fields(transactions))
+    typed = fd.with_typed_fields(with_landed_total(transactions))
     per_limit = []
     for k, limit in enumerate(limits):
         config = {key: dict(v) for key, v in (base_config or {}).items()}

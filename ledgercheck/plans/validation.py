@@ -45,14 +45,24 @@ def with_day_total(
     order: Sequence[str] = LANDED_ORDER,
     account: str = "account_id",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    ts: str = fd.PREFIX + "timestamp",
+    amount: str = fd.PREFIX + "amount",
 ) -> DataFrame:
     """Add ``_v_total``: the running day total of the raw account, in ``order``."""
     return with_daily_running_total(
-        df, account=account, ts=fd.PREFIX + "timestamp", amount=fd.PREFIX + "amount",
-        order=order, out=fd.TOTAL, slice_seconds=slice_seconds,
+        df, account=account, ts=ts, amount=amount, order=order, out=fd.TOTAL, slice_seconds=slice_seconds,
     )
 
 
+def with_landed_total(transactions: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """Day totals straight from a typed landed table, before any other column is derived.
+
+    The shuffle then carries only the landed columns, and typing and rules run
+    after it, spread over its partitions.
+    """
+    return with_day_total(transactions, slice_seconds=slice_seconds, ts="timestamp", amount="amount")
+
+
 def without_total(df: DataFrame, supplied: Column | None = None) -> DataFrame:
     """No running total: the daily limit sees ``supplied`` or the own amount."""
     return df.withColumn(fd.TOTAL, supplied.cast("double") if supplied is not None else F.lit(None).cast("double"))
@@ -83,9 +93,8 @@ def validated(
     ``results`` for the published columns.
     """
     rules = list(rules) if rules is not None else build_rules(config)
-    typed = fd.with_typed_fields(transactions)
-    totals = with_day_total(typed) if running_total else without_total(typed)
-    return with_verdicts(totals, rules, evaluated_at)
+    totals = with_landed_total(transactions) if running_total else without_total(transactions)
+    return with_verdicts(fd.with_typed_fields(totals), rules, evaluated_at)
 
 
 def results(df: DataFrame) -> DataFrame:
@@ -148,9 +157,7 @@ def rule_alone(transactions: DataFrame, rule_id: str, config: Mapping | None = N
         raise RuleConfigError(f"unknown rule {rule_id!r}")
     params = merge_config(config)[rule_id]
     spec = FACTORIES[rule_id](params)
-    typed = fd.with_typed_fields(transactions)
-    if rule_id == "RG-002":
-        typed = with_day_total(typed)
+    typed = fd.with_typed_fields(with_landed_total(transactions) if rule_id == "RG-002" else transactions)
     fires = F.coalesce(spec.condition, F.lit(False))
     cols = [*ROW_REF]
     if rule_id == "RG-002":
@@ -186,9 +193,9 @@ def schema_problem_counts(transactions: DataFrame, config: Mapping | None = None
 
 def daily_running_total(transactions: DataFrame) -> DataFrame:
     """Each row's account total for its UTC day, itself included."""
-    typed = with_day_total(fd.with_typed_fields(transactions))
-    return typed.select(
-        *ROW_REF, "account_id", F.to_date(fd.v("timestamp")).alias("day"),
+    totals = with_landed_total(transactions)
+    return totals.select(
+        *ROW_REF, "account_id", F.to_date(F.col("timestamp").cast("timestamp")).alias("day"),
         F.col(fd.TOTAL).alias("daily_accumulated_usd"),
     )
 

@@ -2,12 +2,51 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import __version__
 from ..session import use_utc
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the session's parallelism.
+
+    A large table arrives in many files or row groups and is left alone; a
+    small one stored as a single row group would otherwise be typed and
+    parsed by one task before its first shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def table(spark: SparkSession, folder: str, name: str, spread_out: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     use_utc(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
+
+
+def fingerprint(spark: SparkSession, path: str, *extra: str) -> str:
+    """Stable key of a stored table: its files' names, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    files = fs.listFiles(p, True)
+    parts = [fs.makeQualified(p).toString(), __version__, *extra]
+    while files.hasNext():
+        status = files.next()
+        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:20]
+
+
+def has_table(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a completely written table."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marker = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(conf).exists(marker)
