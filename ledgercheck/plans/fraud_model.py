@@ -1,8 +1,9 @@
 """A supervised fraud score learned from the ``is_flagged`` label.
 
-It complements the rules: gradient-boosted trees (Spark ML) over the
-validated transactions' numeric fields, day totals, rule flags and verdict
-give every transaction a probability-like score. Labelled rows whose stripped
+It complements the rules: a regularised logistic regression (Spark ML, on
+standardised features) over the validated transactions' numeric fields, day
+totals, hourly bursts, rule flags and verdict gives every transaction a
+probability-like score. Labelled rows whose stripped
 transaction id falls in a fixed fifth by a stable hash are held out and never
 trained on; the held-out area under the ROC curve is reported beside that of
 the strict verdict. The memo text is not a feature.
@@ -16,16 +17,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
 from ..operators import fields as fd
-from ..operators.rules import RULE_IDS
+from ..operators.rules import DEFAULT_CONFIG, RULE_IDS
 from .effectiveness import flag
 from .validation import ROW_REF, validated
 
@@ -46,10 +47,24 @@ def _finite(c: Column) -> Column:
     return F.when(x.isNull(), F.lit(-1.0)).when(F.abs(x) == float("inf"), F.lit(50.0)).otherwise(scaled)
 
 
+def with_burst_counts(df: DataFrame) -> DataFrame:
+    """Transactions of the same account in the same UTC hour (bursts).
+
+    A window per (account, hour): even the busiest account is split by hour.
+    """
+    hour = F.date_trunc("hour", fd.v("timestamp"))
+    w = Window.partitionBy("account_id", hour)
+    return df.withColumn("_l_burst", F.when(hour.isNotNull(), F.count(F.lit(1)).over(w)))
+
+
 def feature_columns(df: DataFrame) -> dict[str, Column]:
     """Feature name -> expression over validated rows."""
     ts = fd.v("timestamp")
+    risky = DEFAULT_CONFIG["RG-005"]["high_risk_countries"]
     feats = {
+        "f_high_risk_country": F.upper(fd.v("country_code")).isin(*risky).cast("double"),
+        "f_young_account": (fd.v("account_age_days") < 30).cast("double"),
+        "f_burst": F.coalesce(F.col("_l_burst").cast("double"), F.lit(0.0)),
         "f_amount": _finite(fd.v("amount")),
         "f_balance": _finite(fd.v("balance_before")),
         "f_amount_over_balance": F.coalesce(
@@ -66,7 +81,13 @@ def feature_columns(df: DataFrame) -> dict[str, Column]:
     }
     for r in RULE_IDS:
         feats["f_" + r.lower().replace("-", "_")] = flag(r).cast("double")
-    return {k: F.coalesce(v, F.lit(0.0)) for k, v in feats.items()}
+    return {k: _bounded(F.coalesce(v, F.lit(0.0))) for k, v in feats.items()}
+
+
+def _bounded(x: Column) -> Column:
+    """NaN and infinities become fixed finite values, as the learner needs."""
+    inf = float("inf")
+    return F.when(F.isnan(x), F.lit(-1.0)).when(x == inf, F.lit(50.0)).when(x == -inf, F.lit(-50.0)).otherwise(x)
 
 
 @dataclass
@@ -79,22 +100,23 @@ class FraudScore:
 
 
 def train_fraud_score(transactions: DataFrame, model_folder: str | None = None,
-                      config: Mapping | None = None, max_iter: int = 40, seed: int = 7) -> FraudScore:
+                      config: Mapping | None = None, max_iter: int = 100, reg_param: float = 0.01) -> FraudScore:
     """Train on labelled, non-held-out rows; score every row.
 
     The model and its feature list are saved to ``model_folder`` when given.
     """
-    base = validated(transactions, config)
+    base = with_burst_counts(validated(transactions, config))
     feats = feature_columns(base)
     rows = base.withColumns(feats).withColumns(
         {"_l_holdout": held_out(F.col("transaction_id")),
          "label": F.col("is_flagged").cast("double")}
     )
     names = list(feats)
-    assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=5, seed=seed)
+    assembler = VectorAssembler(inputCols=names, outputCol="raw_features", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    learner = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, maxIter=max_iter)
     train = rows.where(F.col("label").isNotNull() & ~F.col("_l_holdout"))
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
+    model = Pipeline(stages=[assembler, scaler, learner]).fit(train)
     scored = model.transform(rows).withColumn("fraud_score", vector_to_array("probability")[1])
     test = scored.where(F.col("label").isNotNull() & F.col("_l_holdout"))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
