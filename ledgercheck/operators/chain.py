@@ -76,8 +76,23 @@ def violation_struct(rule: Rule) -> Column:
     )
 
 
+_VERDICTS: dict[tuple, dict[str, Column]] = {}
+
+
 def verdict_columns(rules: Sequence[Rule], prefix: str = HIT_PREFIX) -> dict[str, Column]:
-    """Verdict columns over hit columns made by ``with_hits``."""
+    """Verdict columns over hit columns made by ``with_hits``.
+
+    The expressions depend only on the rules, so they are built once per rule
+    chain and reused by every DataFrame that chain validates.
+    """
+    key = (tuple(id(r) for r in rules), prefix)
+    if key not in _VERDICTS:
+        _VERDICTS[key] = _verdict_columns(rules, prefix)
+        _VERDICTS[key + ("rules",)] = tuple(rules)
+    return dict(_VERDICTS[key])
+
+
+def _verdict_columns(rules: Sequence[Rule], prefix: str) -> dict[str, Column]:
     if not rules:
         return {
             "validation_status": F.lit("APPROVED"),

@@ -76,9 +76,9 @@ def missing(name: str) -> Column:
     return v(name).isNull() & ~invalid(name)
 
 
-def _typed(df: DataFrame, name: str) -> Column:
+def _typed(columns: set[str], name: str) -> Column:
     kind = FIELD_TYPES[name]
-    if name not in df.columns:
+    if name not in columns:
         return F.lit(None).cast(kind)
     c = F.col(name)
     if kind == "string":
@@ -90,9 +90,10 @@ def _typed(df: DataFrame, name: str) -> Column:
 
 def with_typed_fields(df: DataFrame) -> DataFrame:
     """Add typed views over an already typed table (Parquet, Delta, ...)."""
-    cols = {PREFIX + f: _typed(df, f) for f in FIELDS}
+    present = set(df.columns)
+    cols = {PREFIX + f: _typed(present, f) for f in FIELDS}
     for f in QUOTED_FIELDS:
-        cols[RAW_PREFIX + f] = F.col(f).cast("string") if f in df.columns else F.lit(None).cast("string")
+        cols[RAW_PREFIX + f] = F.col(f).cast("string") if f in present else F.lit(None).cast("string")
     cols[INVALID] = F.array().cast("array<string>")
     return df.withColumns(cols)
 
@@ -121,10 +122,11 @@ def with_text_fields(df: DataFrame, source: dict[str, Column] | None = None) ->
     computed once in its own projection and the parsers read that column.
     """
     stripped = {}
+    present = set(df.columns)
     for f in FIELDS:
         if source and f in source:
             src = source[f]
-        elif f in df.columns:
+        elif f in present:
             src = F.col(f)
         else:
             src = F.lit(None).cast("string")

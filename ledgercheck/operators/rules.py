@@ -12,6 +12,7 @@ independent on purpose.
 from __future__ import annotations
 
 import copy
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -329,13 +330,28 @@ FACTORIES = {
 }
 
 
+_BUILT: dict[tuple, tuple[Rule, ...]] = {}
+
+
+def _context_key() -> object:
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    return None if sc is None else (id(sc), sc.applicationId)
+
+
 def build_rules(config: Mapping | None = None) -> list[Rule]:
     """Enabled rules in chain order, with every parameter checked.
 
     Raises ``RuleConfigError`` for unusable settings, before any data is read.
+    Rules are Column expressions, immutable and reusable across DataFrames, so
+    the rules of one configuration are built once per Spark context.
     """
     merged = merge_config(config)
-    return [FACTORIES[r](merged[r]) for r in RULE_IDS if merged[r].get("enabled", True)]
+    key = (_context_key(), json.dumps(merged, sort_keys=True, default=str))
+    if key not in _BUILT:
+        _BUILT[key] = tuple(FACTORIES[r](merged[r]) for r in RULE_IDS if merged[r].get("enabled", True))
+    return list(_BUILT[key])
 
 
 def rule_by_id(rule_id: str, config: Mapping | None = None) -> Rule:

@@ -52,12 +52,23 @@ def test_matches_sequential_with_small_slices(spark):
     want = sequential(rows)
     for slice_seconds in (7, 600, 86400):
         got = with_daily_running_total(df.repartition(5), "acct", "ts", "amt", ["seq"],
-                                       slice_seconds=slice_seconds).collect()
+                                       slice_seconds=slice_seconds, split_above_bytes=None).collect()
         assert len(got) == len(rows)
         for r in got:
             assert abs(r.daily_accumulated_usd - want[r.seq]) < 1e-6 * max(1.0, want[r.seq]), (slice_seconds, r)
 
 
+def test_single_window_for_small_inputs(spark):
+    rows = made_up_rows(seed=5)
+    df = spark.createDataFrame([(r["seq"], r["acct"], r["ts"], r["amt"]) for r in rows],
+                               "seq bigint, acct string, ts timestamp, amt double")
+    want = sequential(rows)
+    got = with_daily_running_total(df, "acct", "ts", "amt", ["seq"], split_above_bytes=1 << 40)
+    assert "Window" in got._jdf.queryExecution().executedPlan().toString()
+    for r in got.collect():
+        assert abs(r.daily_accumulated_usd - want[r.seq]) < 1e-6 * max(1.0, want[r.seq])
+
+
 def test_equal_timestamps_keep_input_order(spark):
     ts = datetime(2025, 1, 10, 12, 0, tzinfo=timezone.utc)
     df = spark.createDataFrame([(2, "acc", ts, 30000.0), (1, "acc", ts, 30000.0)],
