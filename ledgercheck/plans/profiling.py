@@ -1,10 +1,9 @@
 """Data profiles of landed transactions: size, column quality, amount shape
 and time patterns. Charts are published as the tables behind them.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which interpolates
-linearly between neighbours. It keeps a count per distinct value for each
-group; for inputs with very many distinct amounts use the approximate jobs in
-``approx``, whose rank error is bounded.
+Exact quantiles interpolate linearly between neighbours and are computed by
+``operators.quantiles.exact_quantiles``, which never holds a group's values in
+one task; the approximate jobs in ``approx`` trade exactness for one pass.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parse import nan_to_null
+from ..operators.quantiles import exact_quantiles
 
 HISTOGRAM_BINS = 60
 
@@ -64,18 +64,16 @@ def column_quality(transactions: DataFrame) -> DataFrame:
 
 def amount_distribution(transactions: DataFrame) -> DataFrame:
     """Mean and upper quantiles of amounts; +Infinity kept."""
-    q = F.percentile("amount", [0.5, 0.9, 0.99])
-    return _amounts(transactions).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("amount").alias("mean"), q.alias("_q"), F.max("amount").alias("max")
-    ).select("n", "mean", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"), "max")
+    amounts = _amounts(transactions)
+    moments = amounts.agg(F.avg("amount").alias("mean"), F.max("amount").alias("max"))
+    q = exact_quantiles(amounts, "amount", [0.5, 0.9, 0.99], names=["p50", "p90", "p99"])
+    return q.crossJoin(moments).select("n", "mean", "p50", "p90", "p99", "max")
 
 
 def amount_outliers(transactions: DataFrame) -> DataFrame:
     """Amounts outside the 1.5 IQR fences; the fences are a one-row broadcast."""
     amounts = _amounts(transactions)
-    fences = amounts.agg(F.count(F.lit(1)).alias("n"), F.percentile("amount", [0.25, 0.75]).alias("_q")).select(
-        "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
-    ).withColumns(
+    fences = exact_quantiles(amounts, "amount", [0.25, 0.75], names=["q1", "q3"]).withColumns(
         {
             "lower_fence": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
             "upper_fence": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
@@ -147,10 +145,8 @@ def _typed_amounts(transactions: DataFrame) -> DataFrame:
 def amount_box_by_type(transactions: DataFrame) -> DataFrame:
     """Box-plot figures of amounts per raw transaction type, exact quartiles."""
     amounts = _typed_amounts(transactions)
-    quartiles = amounts.groupBy("transaction_type").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("amount", [0.25, 0.5, 0.75]).alias("_q")
-    ).select("transaction_type", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q3"))
+    quartiles = exact_quantiles(amounts, "amount", [0.25, 0.5, 0.75], group=["transaction_type"],
+                                names=["q1", "median", "q3"])
     return _box(amounts, quartiles)
 
 

@@ -100,11 +100,13 @@ def test_stream_daily_limit_keeps_totals(spark, folder):
 
     live = f"{folder}/live"
     os.makedirs(live)
-    _stage(spark, parts, live, 4)
     sink, cp = f"{folder}/sink", f"{folder}/cp"
-    stream = online.daily_limit_stream(online.message_stream(spark, live, max_files_per_trigger=1))
-    online.run_to_end(lambda: online.append_to(stream, sink, cp))
+    for visible in (2, 4):  # stop after two files, restart from the checkpoint
+        _stage(spark, parts, live, visible)
+        stream = online.daily_limit_stream(online.message_stream(spark, live, max_files_per_trigger=1))
+        online.run_to_end(lambda: online.append_to(stream, sink, cp))
     got = {r.msg_id: r for r in spark.read.parquet(sink).collect()}
+    assert spark.read.parquet(sink).count() == len(got)
     assert len(got) == msgs.count()
     from ledgercheck.operators import fields as fd
     from ledgercheck.sources.json_messages import ingest_json
