@@ -83,8 +83,11 @@ def with_daily_running_total(
             "_g_null": F.col(account).isNull(),
             "_g_day": F.coalesce(F.to_date(t), F.lit("1970-01-01").cast("date")),
             # Rows without a timestamp need no window; spread them by a hash.
-            "_g_slice": F.when(t.isNull(), F.xxhash64(*order)).otherwise(
-                F.floor(F.unix_micros(t) / F.lit(micros))
+            # The key is provably non-null, so the join below infers no filter
+            # that would copy the timestamp's derivation under the projection.
+            "_g_slice": F.coalesce(
+                F.when(t.isNull(), F.xxhash64(*order)).otherwise(F.floor(F.unix_micros(t) / F.lit(micros))),
+                F.lit(0).cast("long"),
             ),
             "_l_own": own,
             "_l_part": F.when(t.isNull(), F.lit(0.0)).otherwise(own),
