@@ -20,7 +20,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +89,23 @@ def _bounded(x: Column) -> Column:
     return F.when(F.isnan(x), F.lit(-1.0)).when(x == inf, F.lit(50.0)).when(x == -inf, F.lit(-50.0)).otherwise(x)
 
 
+def linear_score(model: PipelineModel, names: list[str]) -> Column:
+    """The fitted model's probability as a Column expression.
+
+    The scaler's means and deviations and the regression's coefficients are
+    a few numbers; scoring with them stays inside the JVM's generated code and
+    needs no model object in the plan.
+    """
+    scaler, learner = model.stages[1], model.stages[2]
+    mean, std = scaler.mean.toArray(), scaler.std.toArray()
+    weights = learner.coefficients.toArray()
+    z = F.lit(float(learner.intercept))
+    for name, m, sd, w in zip(names, mean, std, weights):
+        if sd > 0 and w != 0:
+            z = z + F.lit(float(w / sd)) * (F.col(name) - F.lit(float(m)))
+    return (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).cast("double")
+
+
 @dataclass
 class FraudScore:
     scores: DataFrame
@@ -117,7 +133,7 @@ def train_fraud_score(transactions: DataFrame, model_folder: str | None = None,
     learner = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, maxIter=max_iter)
     train = rows.where(F.col("label").isNotNull() & ~F.col("_l_holdout"))
     model = Pipeline(stages=[assembler, scaler, learner]).fit(train)
-    scored = model.transform(rows).withColumn("fraud_score", vector_to_array("probability")[1])
+    scored = rows.withColumn("fraud_score", linear_score(model, names))
     test = scored.where(F.col("label").isNotNull() & F.col("_l_holdout"))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
                                               metricName="areaUnderROC")
