@@ -130,34 +130,57 @@ def review_bursts_any_window(results: DataFrame, hours: int = 24, min_reviews: i
     """Accounts with more than ``min_reviews`` reviews within any ``hours`` span.
 
     For each REVIEW row r, n(r) counts REVIEW rows of its account in
-    [r - hours, r]. Rows are bucketed by (account, UTC day) and every row is
-    copied once into the next day's bucket as context, so each window group
-    holds at most two days of one account, never the account's whole history.
+    [r - hours, r]. n depends only on (account, instant), so rows are first
+    folded to distinct instants with their multiplicity. With hour buckets,
+    n(r) = (rows of r's hour up to r) + (rows of the previous hours - 1 whole
+    hours) + (rows of the hour ``hours`` back at or after r - hours). The first
+    term is a running count per (account, hour); the second a window over
+    hourly totals per account; the third the hour's total minus a probe
+    placed at r - hours in that hour's running count. No partition holds
+    more than one account-hour of instants or one account's hourly totals.
     """
-    if hours > 24:
-        raise ValueError("windows longer than one day need more context days")
-    reviews = results.where((F.col("validation_status") == "REVIEW") & F.col("timestamp").isNotNull()).select(
-        "account_id", "timestamp"
-    )
-    day = F.to_date("timestamp")
-    own = reviews.withColumns({"_l_bucket": day, "_l_own": F.lit(True)})
-    context = reviews.withColumns({"_l_bucket": F.date_add(day, 1), "_l_own": F.lit(False)})
-    span = hours * 3600 * 1_000_000
-    w = (
-        Window.partitionBy("account_id", "_l_bucket")
-        .orderBy(F.unix_micros("timestamp"))
-        .rangeBetween(-span, 0)
-    )
-    counted = own.unionByName(context).withColumn("_l_n", F.count(F.lit(1)).over(w)).where("_l_own")
-    best = counted.groupBy("account_id").agg(
-        F.max(F.struct(F.col("_l_n").alias("n"), (-F.unix_micros("timestamp")).alias("neg_ts"))).alias("_l_best"),
-        F.count(F.lit(1)).alias("review_tx"),
-    )
-    return best.where(F.col("_l_best.n") > min_reviews).select(
+    micros_per_hour = 3600 * 1_000_000
+    reviews = results.where((F.col("validation_status") == "REVIEW") & F.col("timestamp").isNotNull())
+    points = reviews.groupBy(
+        F.coalesce(F.col("account_id"), F.lit("")).alias("_k"), F.col("account_id").isNull().alias("_kn"),
+        F.col("timestamp").alias("_ts"),
+    ).agg(F.count(F.lit(1)).alias("_w"), F.first("account_id").alias("account_id"))
+    points = points.withColumn("_hb", F.floor(F.unix_micros("_ts") / F.lit(micros_per_hour)))
+    keys = ["_k", "_kn"]
+
+    hourly = points.groupBy(*keys, "_hb").agg(F.sum("_w").alias("_hc"))
+    by_hour = Window.partitionBy(*keys).orderBy("_hb")
+    hourly = hourly.select(
+        *keys, "_hb",
+        F.coalesce(F.sum("_hc").over(by_hour.rangeBetween(-(hours - 1), -1)), F.lit(0)).alias("_whole"),
+        F.coalesce(F.sum("_hc").over(by_hour.rangeBetween(-hours, -hours)), F.lit(0)).alias("_edge"),
+    )
+
+    real = points.select(*keys, "_hb", "_ts", "_w", F.lit(1).alias("_kind"), F.col("_ts").alias("_of"))
+    probes = points.select(
+        *keys, (F.col("_hb") - hours).alias("_hb"),
+        (F.col("_ts") - F.make_dt_interval(F.lit(0), F.lit(hours))).alias("_ts"),
+        F.lit(0).cast("bigint").alias("_w"), F.lit(0).alias("_kind"), F.col("_ts").alias("_of"),
+    )
+    in_hour = Window.partitionBy(*keys, "_hb").orderBy("_ts", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = real.unionByName(probes).withColumn("_run", F.sum("_w").over(in_hour))
+    own = counted.where(F.col("_kind") == 1).select(*keys, "_hb", "_of", F.col("_run").alias("_upto"))
+    back = counted.where(F.col("_kind") == 0).select(*keys, "_of", F.col("_run").alias("_before"))
+
+    n = (
+        own.join(back, [*keys, "_of"])
+        .join(hourly, [*keys, "_hb"])
+        .select(*keys, "_of", (F.col("_upto") + F.col("_whole") + F.col("_edge") - F.col("_before")).alias("_n"))
+    )
+    per_account = n.groupBy(*keys).agg(
+        F.max(F.struct(F.col("_n").alias("n"), (-F.unix_micros("_of")).alias("neg_ts"))).alias("_best")
+    )
+    totals = points.groupBy(*keys).agg(F.sum("_w").alias("review_tx"), F.first("account_id").alias("account_id"))
+    return per_account.join(totals, keys).where(F.col("_best.n") > min_reviews).select(
         "account_id",
-        F.col("_l_best.n").alias("max_reviews_24h"),
-        F.timestamp_micros(-F.col("_l_best.neg_ts")).alias("window_end"),
-        "review_tx",
+        F.col("_best.n").cast("bigint").alias("max_reviews_24h"),
+        F.timestamp_micros(-F.col("_best.neg_ts")).alias("window_end"),
+        F.col("review_tx").cast("bigint").alias("review_tx"),
     )
 
 

@@ -155,3 +155,34 @@ def test_all_channels_share_totals(spark, odd_tx):
     core_total = out.where("channel = 'core'").agg(F.sum("daily_accumulated_usd")).first()[0]
     alone = val.daily_running_total(odd_tx).agg(F.sum("daily_accumulated_usd")).first()[0]
     assert core_total >= alone - 1e-6
+
+
+def test_review_bursts_against_brute_force(spark):
+    import random
+    from datetime import datetime, timedelta, timezone
+
+    rng = random.Random(9)
+    base = datetime(2026, 2, 2, tzinfo=timezone.utc)
+    rows = []
+    for _ in range(600):
+        acct = rng.choice(["a", "b", None, "c "])
+        kind = rng.random()
+        if kind < 0.3:
+            ts = base + timedelta(hours=rng.randrange(0, 96))  # exactly on the hour
+        elif kind < 0.5 and rows:
+            ts = rows[rng.randrange(len(rows))][1] + timedelta(hours=24)  # exactly 24 hours later
+        else:
+            ts = base + timedelta(seconds=rng.randrange(0, 96 * 3600))
+        rows.append((acct, ts, rng.choice(["REVIEW", "REVIEW", "REJECTED"])))
+    df = spark.createDataFrame(rows, "account_id string, timestamp timestamp, validation_status string")
+    reviews = [(a, t) for a, t, s in rows if s == "REVIEW"]
+    want = {}
+    for a in {a for a, _ in reviews}:
+        times = sorted(t for x, t in reviews if x == a)
+        counts = [(sum(1 for u in times if t - timedelta(hours=24) <= u <= t), t) for t in times]
+        best = max(c for c, _ in counts)
+        if best > 3:
+            want[a] = (best, min(t for c, t in counts if c == best), len(times))
+    got = {r.account_id: (r.max_reviews_24h, r.window_end.replace(tzinfo=timezone.utc), r.review_tx)
+           for r in reports.review_bursts_any_window(df).collect()}
+    assert got == want
