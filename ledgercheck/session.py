@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_KEY = "spark.ledgercheck.output.dir"
@@ -49,8 +51,4 @@ def ship_code_with_tasks() -> None:
     Python workers then run pandas UDFs of this package even where the
     package is not installed on the executors.
     """
-    import sys
-
-    from pyspark import cloudpickle
-
     cloudpickle.register_pickle_by_value(sys.modules[__name__.rsplit(".", 1)[0]])

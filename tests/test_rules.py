@@ -9,7 +9,6 @@ import pytest
 from ledgercheck.operators.custom import column_rule, python_rule
 from ledgercheck.operators.rules import CRITICA, REVIEW, RuleConfigError, build_rules
 from ledgercheck.operators import fields as fd
-from pyspark.sql import functions as F
 
 from .rows import judge
 
