@@ -156,6 +156,7 @@ def test_ingest_json_matches_python_json(spark, data_set):
 
 
 def test_dead_letter_reasons(spark):
+    # Made-up message bodies, deliberately broken for the test.
     bodies = ["", "   ", "[1, 2]", '"text"', "5", "null", '{"a": 1', '{"a": 1} trailing', "{}", ' {"a": NaN} ']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "msg_id bigint, body string").withColumn(
         "received_at", F.current_timestamp())
