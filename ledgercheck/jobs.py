@@ -9,6 +9,8 @@ under a fresh run folder below the session's output root (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from .plans import approx, channels, configurations, effectiveness, fraud_model,
 from .plans import validation as val
 from .session import checkpoint_folder, output_root, run_folder, use_utc
 from .sources import csv_lines, json_messages, results
-from .sources.tables import fingerprint, has_table, spread, table
+from .sources.tables import completed_table, fingerprint, spread, table
 from .streaming import online
 
 
@@ -34,8 +36,10 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     times) and the library version, so changed input is validated afresh.
     """
     path = f"{data_dir.rstrip('/')}/transactions.parquet"
-    folder = f"{output_root(spark)}/ledgercheck/results/{fingerprint(spark, path, 'default-rules')}"
-    if not has_table(spark, folder):
+    prefix = f"{output_root(spark)}/ledgercheck/results/{fingerprint(spark, path, 'default-rules')}"
+    folder = completed_table(spark, f"{prefix}-*")
+    if folder is None:
+        folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
         val.run_batch(spark, _tx(spark, data_dir), folder)
     return spread(spark.read.parquet(folder))
 

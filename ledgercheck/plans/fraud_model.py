@@ -141,10 +141,10 @@ def train_fraud_score(transactions: DataFrame, model_folder: str | None = None,
     rules_auc = evaluator.setRawPredictionCol("f_rejected").evaluate(test)
     log.info("fraud score: held-out AUC %.4f, strict verdict AUC %.4f", auc, rules_auc)
     if model_folder:
-        model.write().overwrite().save(f"{model_folder}/model")
+        model.write().save(f"{model_folder}/model")
         spark = transactions.sparkSession
         meta = json.dumps({"features": names, "holdout_auc": auc, "rules_auc": rules_auc})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("errorifexists").text(
             f"{model_folder}/features")
     out = scored.select(*ROW_REF, F.col("fraud_score").cast("double").alias("fraud_score"))
     return FraudScore(out, model, names, auc, rules_auc)

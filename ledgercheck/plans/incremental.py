@@ -5,7 +5,7 @@ day totals still include every record landed before. Only the account-days
 the new records touch are re-totalled: earlier records are semi-joined on
 (account, day) with the new ones, so a run costs in proportion to what it
 covers, not to the whole history. Results are appended to a table
-partitioned by range; re-running a range overwrites its partition, and the
+partitioned by range; re-running a range replaces only that range's own partition, and the
 completed ranges are recorded so a restarted run resumes after the last one.
 
 ``upsert_latest`` keeps one current verdict per transaction id: the record
@@ -146,7 +146,7 @@ def upsert_latest(spark: SparkSession, table_folder: str, transactions: DataFram
     existing = spark.read.parquet(f"{table_folder}/v={current}") if current is not None else None
     merged = merge_latest(existing, latest_verdicts(transactions, config))
     nxt = 0 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{table_folder}/v={nxt}")
+    merged.write.mode("errorifexists").parquet(f"{table_folder}/v={nxt}")
     return spark.read.parquet(f"{table_folder}/v={nxt}")
 
 

@@ -131,16 +131,18 @@ def run_batch(
     config: Mapping | None = None,
     evaluated_at: str | None = None,
     output_format: str = "parquet",
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Validate ``transactions``, write the results table and log the summary.
 
     The summary is gathered while the table is written (``observe``), so the
-    data is read once. Returns the written table, read back.
+    data is read once. Returns the written table, read back. An existing
+    ``output_path`` is an error unless the caller passes another ``mode``.
     """
     out = validate_batch(transactions, config, evaluated_at)
     summary = Observation("batch_summary")
     observed = out.observe(summary, *summary_columns())
-    observed.write.mode("overwrite").format(output_format).save(output_path)
+    observed.write.mode(mode).format(output_format).save(output_path)
     counts = summary.get
     log.info("batch summary %s: %s", output_path, json.dumps(counts, default=str))
     return spark.read.format(output_format).load(output_path)

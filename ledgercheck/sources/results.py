@@ -42,10 +42,10 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as a folder of headed CSV files."""
+def write_csv(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a folder of headed CSV files; an existing folder is an error by default."""
     use_utc(df.sparkSession)
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    df.write.mode(mode).options(**_CSV_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str = RESULTS_SCHEMA) -> DataFrame:

@@ -44,6 +44,19 @@ def fingerprint(spark: SparkSession, path: str, *extra: str) -> str:
     return hashlib.sha256("|".join(sorted(parts)).encode()).hexdigest()[:20]
 
 
+def completed_table(spark: SparkSession, pattern: str) -> str | None:
+    """A completely written table folder matching the glob ``pattern``, if any."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(conf)
+    for status in fs.globStatus(path) or []:
+        folder = status.getPath().toString()
+        if has_table(spark, folder):
+            return folder
+    return None
+
+
 def has_table(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` holds a completely written table."""
     jvm = spark.sparkContext._jvm

@@ -37,8 +37,8 @@ def test_batch_invariants(spark, odd_tx):
 
 def test_results_csv_round_trip(spark, odd_tx, folder):
     out = val.validate_batch(odd_tx, evaluated_at="2026-03-01T00:00:00Z")
-    results.write_csv(out, folder)
-    back = results.load_results(spark, folder)
+    results.write_csv(out, f"{folder}/csv")
+    back = results.load_results(spark, f"{folder}/csv")
     assert spark.table(results.RESULTS_VIEW).count() == back.count()
     assert back.columns == out.columns and back.dtypes == out.dtypes
 
@@ -141,7 +141,7 @@ def test_upsert_is_idempotent(spark, odd_tx, folder):
 
 def test_csv_batch_marks_corrupt_lines(spark, folder):
     feed = spark.read.parquet(f"{data('odd')}/csv_feed.parquet")
-    out = channels.run_csv_batch(feed, folder)
+    out = channels.run_csv_batch(feed, f"{folder}/csv")
     errors = out.where("validation_status = 'ERROR'")
     assert errors.count() == channels.ingest_csv(feed).where("corrupt").count() > 0
     assert errors.where("rules_evaluated <> 0 OR violation_count <> 0 OR violations_json <> '[]'").count() == 0
