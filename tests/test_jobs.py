@@ -186,3 +186,35 @@ def test_review_bursts_against_brute_force(spark):
     got = {r.account_id: (r.max_reviews_24h, r.window_end.replace(tzinfo=timezone.utc), r.review_tx)
            for r in reports.review_bursts_any_window(df).collect()}
     assert got == want
+
+
+def test_pivot_agrees_with_long_form(spark, odd_tx):
+    res = val.validate_batch(odd_tx)
+    long = {(r.transaction_type, r.merchant_category): r.rejection_rate_pct
+            for r in reports.rejection_rate_long(res).collect()}
+    pivot = reports.rejection_rate_pivot(res).collect()
+    seen = 0
+    for row in pivot:
+        d = row.asDict()
+        t = d.pop("transaction_type")
+        for category, rate in d.items():
+            if rate is not None:
+                assert rate == long[(t, category)]
+                seen += 1
+    assert seen == len(long)
+
+
+def test_verdict_documents_match_the_batch(spark, odd_tx):
+    from collections import Counter
+
+    docs = Counter()
+    for r in val.verdict_json(odd_tx).collect():
+        doc = json.loads(r.verdict)
+        assert set(doc) == {"transaction_id", "status", "evaluated_at", "violations", "rules_evaluated"}
+        assert all(set(v) == {"rule_id", "severity", "message", "field"} for v in doc["violations"])
+        docs[(r.source_file, r.line_no, doc["transaction_id"], doc["status"], doc["rules_evaluated"],
+              "|".join(v["rule_id"] for v in doc["violations"]))] += 1
+    # Identical repeated rows get different day totals, so compare as multisets.
+    batch = Counter((b.source_file, b.line_no, b.transaction_id, b.validation_status, b.rules_evaluated,
+                     b.violated_rules) for b in val.validate_batch(odd_tx).collect())
+    assert docs == batch
