@@ -218,3 +218,32 @@ def test_verdict_documents_match_the_batch(spark, odd_tx):
     batch = Counter((b.source_file, b.line_no, b.transaction_id, b.validation_status, b.rules_evaluated,
                      b.violated_rules) for b in val.validate_batch(odd_tx).collect())
     assert docs == batch
+
+
+def test_all_channels_tie_order(spark, odd_tx):
+    from datetime import datetime, timezone
+
+    ts = datetime(2026, 2, 10, 12, tzinfo=timezone.utc)
+    landed = datetime(2026, 2, 10, 13, tzinfo=timezone.utc)
+    # Made-up records of one account at one instant, one per channel.
+    core = spark.createDataFrame(
+        [("t1", "acc-x", 30000.0, "USD", "PAYMENT", ts, "DO", "grocery", 400, 3, False, 1e6, None, "f.csv", 2, landed)],
+        odd_tx.schema)
+    header = ("transaction_id,account_id,amount,currency,transaction_type,timestamp,country_code,merchant_category,"
+              "account_age_days,daily_tx_count,is_flagged,balance_before")
+    feed = spark.createDataFrame(
+        [("p.csv", 1, header),
+         ("p.csv", 2, "t2,acc-x,30000,USD,PAYMENT,2026-02-10T12:00:00Z,DO,grocery,400,3,false,1000000"),
+         ("p.csv", 3, '"t3,acc-x,30000')],
+        "file_name string, line_no bigint, line string")
+    body = ('{"transaction_id": "t4", "account_id": "acc-x", "amount": 30000, "currency": "USD", '
+            '"transaction_type": "PAYMENT", "timestamp": "2026-02-10T12:00:00Z", "account_age_days": 400, '
+            '"daily_tx_count": 3, "balance_before": 1000000}')
+    msgs = spark.createDataFrame([(1, landed, body, None)],
+                                 "msg_id bigint, received_at timestamp, body string, daily_accumulated_usd double")
+    got = {r.channel + ":" + r.record_ref: r for r in channels.validate_all_channels(core, feed, msgs).collect()}
+    assert got["core:f.csv:2"].daily_accumulated_usd == 30000.0
+    assert got["csv:p.csv:2"].daily_accumulated_usd == 60000.0
+    assert got["online:1"].daily_accumulated_usd == 90000.0
+    assert got["online:1"].violated_rules == "RG-002" and got["core:f.csv:2"].validation_status == "APPROVED"
+    assert got["csv:p.csv:3"].validation_status == "ERROR"
