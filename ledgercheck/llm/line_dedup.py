@@ -29,9 +29,11 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         whole_text().alias("text"),
     ).withColumn("version", F.xxhash64("text"))
     starts = later_occurrences(rows, window)
+    rows = rows.drop("text")
     joined = rows.join(starts.withColumnsRenamed({"doc_id": "of_id", "version": "of_version"}),
                        F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
-    lines = F.split("text", "\n")
+    joined = joined.withColumn("lines", F.when(F.col("starts").isNotNull(), F.split("row.text", "\n")))
+    lines = F.col("lines")
     covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window - 1))))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(
@@ -49,7 +51,9 @@ def later_occurrences(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     them folds on the map side, and only windows known to repeat are looked at
     again, in a join whose hot keys adaptive execution splits.
     """
-    windows = rows.select("doc_id", "version", F.explode(_windows(F.split("text", "\n"), window)).alias("w")).select(
+    # The lines are a column of their own, for used within a lambda the text would be split for each window.
+    rows = rows.select("doc_id", "version", F.split("text", "\n").alias("lines"))
+    windows = rows.select("doc_id", "version", F.explode(_windows(F.col("lines"), window)).alias("w")).select(
         "w.hash", "w.check", F.struct("doc_id", "version", "w.start").alias("at")
     )
     repeated = windows.groupBy("hash", "check").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import ahocorasick
@@ -25,6 +27,7 @@ class Model(NamedTuple):
     merges: bool  # pieces are built by ranked merges (BPE), not chosen by likelihood
     pieces: list[tuple[str, float, int]]  # text, score, type; the place is the id
     dummy_prefix: bool
+    halves: dict[int, tuple[int, int]]  # the two pieces that each merged piece comes from
 
 
 def load_model(path: str | None = None) -> Model:
@@ -38,7 +41,25 @@ def load_model(path: str | None = None) -> Model:
     normal, kind = proto.normalizer_spec, proto.trainer_spec.model_type
     if normal.precompiled_charsmap or normal.remove_extra_whitespaces or not normal.escape_whitespaces or kind not in (1, 2):
         raise ValueError("only unigram and BPE models that keep the text as it is can be used")
-    return Model(kind == 2, [(p.piece, p.score, p.type) for p in proto.pieces], normal.add_dummy_prefix)
+    pieces = [(p.piece, p.score, p.type) for p in proto.pieces]
+    return Model(kind == 2, pieces, normal.add_dummy_prefix, _halves(pieces) if kind == 2 else {})
+
+
+def _halves(pieces: list[tuple[str, float, int]]) -> dict[int, tuple[int, int]]:
+    """The last merge on the way to each piece; pieces that merging never yields are left out."""
+    ids = {p: i for i, (p, _, kind) in enumerate(pieces) if kind in (NORMAL, USER_DEFINED)}
+    found = {}
+    for piece, i in ids.items():
+        parts = list(piece)
+        while len(parts) > 2:
+            ranked = [(-pieces[ids[a + b]][1], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ids]
+            if not ranked:
+                break
+            k = min(ranked)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        if len(parts) == 2 and all(p in ids for p in parts):
+            found[i] = (ids[parts[0]], ids[parts[1]])
+    return found
 
 
 class Encoder(dict):
@@ -57,18 +78,17 @@ class Encoder(dict):
 
     def __init__(self, model: Model) -> None:
         super().__init__()
-        self.merges = model.merges
-        self.scores = [score for _, score, _ in model.pieces]
-        self.unknown = next(i for i, p in enumerate(model.pieces) if p[2] == UNKNOWN)
-        self.bytes = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(model.pieces) if kind == BYTE}
-        self.ids = {p: i for i, (p, _, kind) in enumerate(model.pieces) if kind in (NORMAL, USER_DEFINED)}
+        self.merges, self.halves = model.merges, model.halves
+        self.texts, self.scores, kinds = map(list, zip(*model.pieces))
+        self.unknown = kinds.index(UNKNOWN)
+        self.bytes = {int(self.texts[i][3:5], 16): i for i, kind in enumerate(kinds) if kind == BYTE}
+        self.ids = {self.texts[i]: i for i, kind in enumerate(kinds) if kind in (NORMAL, USER_DEFINED)}
+        self.letters = {p for p in self.ids if len(p) == 1}
         self.unseen = min((self.scores[i] for i in self.ids.values()), default=0.0) - 10
-        self.halves: dict[int, tuple[int, int] | None] = {}
         self.seams: dict[tuple[int, int], bool] = {}
-        self.texts = [p for p, _, _ in model.pieces]
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
-            if not self.merges or len(piece) == 1 or self._half(i):
+            if not self.merges or len(piece) == 1 or i in self.halves:
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         crosses = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
@@ -77,59 +97,52 @@ class Encoder(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
             self.clear()
-        ids = self[chunk] = np.array(self._segment(chunk), np.int32).tobytes()
+        ids = self[chunk] = array("i", self._segment(chunk)).tobytes()
         return ids
 
     def _segment(self, chunk: str) -> list[int]:
-        size = len(chunk)
-        best = [0.0] + [None] * size
-        last = [-1] * (size + 1)
-        begin = [0] * (size + 1)
-        done = 0
-        for end, (piece, length) in self.automaton.iter(chunk):
-            while done < end:  # characters that end no piece
-                done = self._pass_unknown(done, best, last, begin)
-            end += 1
-            before = end - length
-            if best[before] is None:
-                continue
-            if self.merges:
-                if last[before] < 0 or self._seam_holds(last[before], piece):
-                    best[end], last[end], begin[end] = 0.0, piece, before
-            elif best[end] is None or best[before] + self.scores[piece] > best[end]:
-                best[end], last[end], begin[end] = best[before] + self.scores[piece], piece, before
-        while done < size:
-            done = self._pass_unknown(done, best, last, begin)
+        """Encode stretches of known characters; each unknown one stands alone."""
+        if self.letters.issuperset(chunk):
+            return self._best_path(chunk)
         found: list[int] = []
-        while size:
-            if last[size] == -1:
-                code = chunk[begin[size] : size].encode("utf-8", "surrogatepass")
-                found.extend([self.bytes[b] for b in reversed(code)] if self.bytes else [self.unknown])
+        for known, part in groupby(chunk, self.letters.__contains__):
+            text = "".join(part)
+            if known:
+                found += self._best_path(text)
             else:
-                found.append(last[size])
+                found += [self.bytes[b] for b in text.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown] * len(text)
+        return found
+
+    def _best_path(self, text: str) -> list[int]:
+        size = len(text)
+        last, begin = [-1] * (size + 1), [0] * (size + 1)
+        if self.merges:
+            seams = self.seams
+            for end, (piece, length) in self.automaton.iter(text):
+                end += 1
+                if last[end] < 0:  # only one extension of a position holds
+                    before = end - length
+                    if before:
+                        seam = (last[before], piece)
+                        holds = seams.get(seam)
+                        if holds is None:
+                            holds = self._seam_holds(*seam)
+                        if not holds:
+                            continue
+                    last[end], begin[end] = piece, before
+        else:
+            scores, best = self.scores, [0.0] + [float("-inf")] * size
+            for end, (piece, length) in self.automaton.iter(text):
+                end += 1
+                total = best[end - length] + scores[piece]
+                if total > best[end]:
+                    best[end], last[end], begin[end] = total, piece, end - length
+        found = []
+        while size:
+            found.append(last[size])
             size = begin[size]
         return found[::-1]
 
-    def _pass_unknown(self, done: int, best: list, last: list, begin: list) -> int:
-        """Close position ``done + 1``: a character without a piece stands alone."""
-        if best[done] is not None and best[done + 1] is None:
-            best[done + 1], last[done + 1], begin[done + 1] = best[done] + self.unseen, -1, done
-        return done + 1
-
-    def _half(self, piece: int) -> tuple[int, int] | None:
-        """The two pieces whose merge makes ``piece``; None if merging never yields it."""
-        if piece not in self.halves:
-            parts = list(self.texts[piece])
-            while len(parts) > 2:
-                ranked = [(-self.scores[self.ids[a + b]], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-                if not ranked:
-                    break
-                k = min(ranked)[1]
-                parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            ids = [self.ids.get(p) for p in parts]
-            self.halves[piece] = tuple(ids) if len(ids) == 2 and None not in ids else None
-        return self.halves[piece]
-
     def _seam_holds(self, left: int, right: int) -> bool:
         """Whether the two pieces, side by side, are what merging ends with.
 
@@ -138,23 +151,19 @@ class Encoder(dict):
         not have had a merge of their own that came first. Among equal scores
         the leftmost merge comes first.
         """
-        known = self.seams.get((left, right))
-        if known is not None:
-            return known
-        a, b, until, ties = left, right, float("-inf"), True
+        texts, scores, halves, ids = self.texts, self.scores, self.halves, self.ids
+        a, b, until, ties, holds = left, right, float("-inf"), True, True
         while True:
-            joined = self.ids.get(self.texts[a] + self.texts[b])
-            if joined is not None and (self.scores[joined] > until or ties and self.scores[joined] == until):
+            joined = ids.get(texts[a] + texts[b])
+            if joined is not None and (scores[joined] > until or ties and scores[joined] == until):
                 holds = False
                 break
-            split_a = self._half(a) if len(self.texts[a]) > 1 else None
-            split_b = self._half(b) if len(self.texts[b]) > 1 else None
-            if split_b and (not split_a or self.scores[b] <= self.scores[a]):
-                until, ties, b = self.scores[b], True, split_b[0]
+            split_a, split_b = halves.get(a), halves.get(b)
+            if split_b and (not split_a or scores[b] <= scores[a]):
+                until, ties, b = scores[b], True, split_b[0]
             elif split_a:
-                until, ties, a = self.scores[a], False, split_a[1]
+                until, ties, a = scores[a], False, split_a[1]
             else:
-                holds = True
                 break
         if len(self.seams) >= 4 * CACHED_CHUNKS:
             self.seams.clear()

@@ -115,11 +115,21 @@ def _features(docs: DataFrame, label: str) -> DataFrame:
     return _inputs(docs, label).mapInArrow(run, f"{label} double, places array<int>, features array<float>")
 
 
+class Buckets(dict):
+    """Maps a word to its hash bucket, remembering those met."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        place = self[word] = crc32(word.lower().encode("utf-8", "surrogatepass")) % BUCKETS
+        return place
+
+
 class Reader:
-    """Turns texts into feature places and values; remembers words' buckets."""
+    """Turns texts into feature places and values."""
 
     def __init__(self) -> None:
-        self.bucket: dict[str, int] = {}
+        self.bucket = Buckets()
         kinds = np.zeros((256, 6))
         for k, chars in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"-()?", b"!#$%&*|<>{}[]\\/=+_@^~`", b" \t\r", b"\n")):
             kinds[list(chars), k] = 1
@@ -128,17 +138,13 @@ class Reader:
     def read(self, text: str | None, n_chars: float | None) -> tuple[np.ndarray, np.ndarray]:
         text = text or ""
         words = text.split()
-        if len(self.bucket) > 1_000_000:
-            self.bucket.clear()
-        counts: dict[int, int] = {}
         distinct = Counter(words)
-        for word, n in distinct.items():
-            place = self.bucket.get(word)
-            if place is None:
-                place = self.bucket[word] = crc32(word.lower().encode("utf-8", "surrogatepass")) % BUCKETS
-            counts[place] = counts.get(place, 0) + n
-        places = np.fromiter(counts, np.int32, len(counts))
-        values = np.log1p(np.fromiter(counts.values(), float, len(counts)))
+        counts = np.bincount(
+            np.fromiter(map(self.bucket.__getitem__, distinct), np.int64, len(distinct)),
+            np.fromiter(distinct.values(), float, len(distinct)), BUCKETS,
+        )
+        places = np.flatnonzero(counts)
+        values = np.log1p(counts[places])
         values /= max(1e-9, np.sqrt(values @ values))
 
         code = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -151,7 +157,7 @@ class Reader:
             np.log1p(max(0.0, n_chars or 0.0)) / 12, float(n_chars is None),
             3 * sum(map(eq, words, words[1:])) / max(1, len(words)),
         ])
-        return np.r_[places, BUCKETS + np.arange(STATISTICS, dtype=np.int32)], np.r_[values, statistics]
+        return np.r_[places, BUCKETS + np.arange(STATISTICS)], np.r_[values, statistics]
 
 
 def _learn(x: np.ndarray, y: np.ndarray, steps: int = 250, rate: float = 0.03, decay: float = 2e-4) -> Machine:
