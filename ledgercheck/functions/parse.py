@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # Decimal number: optional sign, digits with single underscores between them,
 # optional fraction and exponent. Hex, grouped thousands and suffixes such as
 # '1d' are rejected before the cast, which would otherwise accept some of them.
-_DIGITS = r"\d(?:_?\d)*"
+# The repetition is possessive, so matching a very long number needs no stack.
+_DIGITS = r"\d(?:_?\d)*+"
 NUMBER_PATTERN = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 INFINITY_PATTERN = r"(?i)^[+-]?(?:inf|infinity)$"
 

@@ -9,19 +9,17 @@ under a fresh run folder below the session's output root (see
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import fields as fd
 from .operators.custom import column_rule, python_rule, raised
 from .operators.rules import ALTA, CRITICA, REVIEW, build_rules
-from .plans import approx, channels, configurations, effectiveness, fraud_model, incremental, profiling, reports
+from .plans import approx, channels, configurations, effectiveness, fraud_model, incremental, monitoring, profiling, reports
 from .plans import validation as val
-from .session import checkpoint_folder, output_root, run_folder, use_utc
+from .session import checkpoint_folder, run_folder, use_utc
 from .sources import csv_lines, json_messages, results
-from .sources.tables import completed_table, fingerprint, spread, table
+from .sources.tables import table
 from .streaming import online
 
 
@@ -30,18 +28,8 @@ def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results table the reports read: written once per input, then reused.
-
-    Its folder is keyed by the landed files (names, sizes, modification
-    times) and the library version, so changed input is validated afresh.
-    """
-    path = f"{data_dir.rstrip('/')}/transactions.parquet"
-    prefix = f"{output_root(spark)}/ledgercheck/results/{fingerprint(spark, path, 'default-rules')}"
-    folder = completed_table(spark, f"{prefix}-*")
-    if folder is None:
-        folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
-        val.run_batch(spark, _tx(spark, data_dir), folder)
-    return spread(spark.read.parquet(folder))
+    """The results table a report reads: the landed transactions, validated now."""
+    return validate_batch(spark, data_dir)
 
 
 # -- batch validation ---------------------------------------------------------
@@ -165,11 +153,11 @@ def upsert_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "csv_feed", spread_out=True)
+    return table(spark, data_dir, "csv_feed")
 
 
 def _messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "json_messages", spread_out=True)
+    return table(spark, data_dir, "json_messages")
 
 
 def ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +354,20 @@ def rule_fraud_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return effectiveness.rule_fraud_lift(_results(spark, data_dir))
 
 
+def rule_precision_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.rule_precision_by_day(_results(spark, data_dir))
+
+
+def supplied_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the supplied daily counts; the share of doubtful rows per file is written beside."""
+    tx = _tx(spark, data_dir)
+    folder = run_folder(spark, "supplied_count_check")
+    monitoring.supplied_count_check(tx).write.parquet(f"{folder}/account_days")
+    checked = spark.read.parquet(f"{folder}/account_days")
+    monitoring.doubtful_rows_by_file(tx, checked).write.parquet(f"{folder}/files")
+    return checked
+
+
 def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the fraud score, save it with its features, score every row."""
     return fraud_model.train_fraud_score(_tx(spark, data_dir), run_folder(spark, "fraud_model")).scores
@@ -375,7 +377,7 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return online.message_stream(spark, data_dir, file_glob="json_messages.parquet")
+    return online.message_stream(spark, f"{data_dir.rstrip('/')}/json_messages.parquet")
 
 
 def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -405,13 +407,20 @@ def stream_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding 24-hour review alerts, as a second query over the verdict sink."""
+    """Sliding 24-hour review alerts, from further queries over the verdict sink.
+
+    Alerts of closed windows are appended once, when the watermark passes their
+    end; those of windows still open come from the table of current counts.
+    """
     sink = _run_verdict_stream(spark, data_dir, "stream_review_alerts")
     folder, cp = _stream_folders(spark, "stream_review_alerts_counts")
     verdicts = spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink)
-    online.run_to_end(lambda: online.upsert_batches(online.review_alert_counts(verdicts), f"{folder}/counts", cp))
+    alerts = online.review_alert_counts(verdicts).where("reviews > 3")
+    online.run_to_end(lambda: online.append_to(alerts, f"{folder}/closed", f"{cp}/closed"))
+    online.run_to_end(lambda: online.upsert_batches(online.review_alert_counts(verdicts), f"{folder}/counts", f"{cp}/open"))
+    closed = spark.read.schema(alerts.schema).parquet(f"{folder}/closed")
     current = online.latest_rows(spark, f"{folder}/counts", ["window_start", "window_end", "account_id"])
-    return current.where(F.col("reviews") > 3)
+    return online.with_open_alerts(closed, current.where("reviews > 3"))
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,6 @@ SCHEMA_CHECK_ORDER = (
     "daily_tx_count",
     "balance_before",
 )
-SCHEMA_MESSAGE_PROBLEMS = 5
 
 
 class RuleConfigError(ValueError):
@@ -311,11 +310,7 @@ def schema_rule(params: Mapping) -> Rule:
             *[F.when(c, F.concat(F.lit(f"'{f}' has an invalid value: "), _shown_value(f))) for f, c in invalid_checks],
         )
     )
-    n = F.size(problems)
-    shown = F.array_join(F.slice(problems, 1, SCHEMA_MESSAGE_PROBLEMS), "; ")
-    more = F.when(n > SCHEMA_MESSAGE_PROBLEMS, F.concat(F.lit(" (+"), (n - SCHEMA_MESSAGE_PROBLEMS).cast("string"),
-                                                        F.lit(" more)"))).otherwise(F.lit(""))
-    message = F.concat(F.lit("Schema validation failed: "), shown, more)
+    message = F.concat(F.lit("Record unusable: "), F.array_join(problems, "; "))
     return Rule("RG-008", *RULE_META["RG-008"], fires, field, message)
 
 

@@ -13,11 +13,6 @@ turns them into the offset of everything before the slice, and an equi-join
 adds the offset back. A settlement account that carries a third of all rows
 is therefore spread over many tasks. Only rows with exactly equal timestamps
 always share a slice.
-
-Splitting costs extra stages. When the optimizer's size estimate of the
-input is below ``split_above_bytes``, no (account, day) group can be large
-enough to strain a task, so a single window per (account, day) is used: the
-same choice by checked size that Spark makes for broadcast joins.
 """
 
 from __future__ import annotations
@@ -28,23 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SLICE_SECONDS = 60
-# Inputs estimated below this size use one window per (account, day).
-DEFAULT_SPLIT_ABOVE_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df``, or None when unavailable."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def needs_split(df: DataFrame, split_above_bytes: int | None) -> bool:
-    if split_above_bytes is None:
-        return True
-    size = estimated_bytes(df)
-    return size is None or size > split_above_bytes
 
 
 def contribution(amount: Column) -> Column:
@@ -61,21 +39,17 @@ def with_daily_running_total(
     out: str = "daily_accumulated_usd",
     day_out: str | None = None,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
-    split_above_bytes: int | None = DEFAULT_SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Add column ``out`` holding the running day total of each row.
 
     ``account`` is the raw grouping key (null is one group), ``ts`` a timestamp
     column whose UTC date is the day, ``amount`` a double column, and
     ``order`` the columns that break timestamp ties, in priority order.
-    ``split_above_bytes=None`` always splits.
     """
     if slice_seconds <= 0:
         raise ValueError("slice_seconds must be positive")
     t = F.col(ts).cast("timestamp")
     own = contribution(F.col(amount))
-    if not needs_split(df, split_above_bytes):
-        return _single_window(df, account, t, own, order, out, day_out)
     micros = slice_seconds * 1_000_000
     keyed = df.withColumns(
         {
@@ -120,23 +94,3 @@ def with_daily_running_total(
         result = result.withColumn(day_out, F.to_date(F.col(ts).cast("timestamp")))
     return result.drop(*slice_keys, "_l_own", "_l_part", "_l_local", "_l_offset")
 
-
-def _single_window(df: DataFrame, account: str, t: Column, own: Column, order: Sequence[str], out: str,
-                   day_out: str | None) -> DataFrame:
-    """One window per (account, day); rows without a timestamp are spread by a hash."""
-    keyed = df.withColumns(
-        {
-            "_g_day": F.to_date(t),
-            "_g_spread": F.when(t.isNull(), F.xxhash64(*order)).otherwise(F.lit(0)),
-            "_l_own": own,
-        }
-    )
-    w = (
-        Window.partitionBy(account, "_g_day", "_g_spread")
-        .orderBy(t, *[F.col(c) for c in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    result = keyed.withColumn(out, F.when(t.isNull(), F.col("_l_own")).otherwise(F.sum("_l_own").over(w)))
-    if day_out:
-        result = result.withColumn(day_out, F.col("_g_day"))
-    return result.drop("_g_day", "_g_spread", "_l_own")

@@ -25,27 +25,23 @@ from .validation import ROW_REF, with_landed_total
 
 log = logging.getLogger("ledgercheck")
 
-# A settings table is configuration, read whole on the driver; refuse anything
-# larger than this rather than pull data through the driver.
-MAX_SETTING_ROWS = 10_000
-
 THRESHOLD_SWEEP = (5000.0, 10000.0, 20000.0, 50000.0, 100000.0, 200000.0)
 
 
 def configs_from_settings(settings: DataFrame) -> dict[str, dict]:
     """{config_name: {rule_id: {"enabled": bool, **params}}} from a settings table."""
-    rows = settings.select("config_name", "rule_id", "enabled", "params").limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise RuleConfigError(f"settings table has more than {MAX_SETTING_ROWS} rows")
+    # One row per configuration and, within it, one entry per rule: the highest setting of a repeated one.
+    entries = settings.groupBy("config_name", "rule_id").agg(F.max(F.struct("enabled", "params")).alias("s"))
+    named = entries.groupBy("config_name").agg(F.array_sort(F.collect_list(F.struct("rule_id", "s.enabled", "s.params"))).alias("rules"))
     configs: dict[str, dict] = {}
-    for row in sorted(rows, key=lambda r: (r.config_name, r.rule_id)):
+    for name, row in ((c.config_name, r) for c in sorted(named.collect(), key=lambda c: c.config_name) for r in c.rules):
         try:
             params = json.loads(row.params) if row.params else {}
         except json.JSONDecodeError:
             params = {"_unreadable": row.params}
         if not isinstance(params, dict):
             params = {"_unreadable": row.params}
-        configs.setdefault(row.config_name, {})[row.rule_id] = {"enabled": bool(row.enabled), **params}
+        configs.setdefault(name, {})[row.rule_id] = {"enabled": bool(row.enabled), **params}
     return configs
 
 

@@ -66,17 +66,26 @@ def rejection_rate_long(results: DataFrame) -> DataFrame:
 def rejection_rate_pivot(results: DataFrame, categories: list[str] | None = None) -> DataFrame:
     """The same rate with types as rows and merchant categories as columns.
 
-    Passing ``categories`` avoids the extra job Spark runs to find them.
+    Tables name columns without regard to case. Of categories that differ in
+    case alone, the first in code order keeps its name; the others get their
+    number in brackets, such as ``grocery (2)``. Passing ``categories`` avoids
+    the extra job that finds them.
     """
     category = F.coalesce(F.col("merchant_category"), F.lit(NO_CATEGORY))
     rate = F.round(F.avg(F.when(F.col("validation_status") == "REJECTED", 1.0).otherwise(0.0)) * 100, 1)
-    return (
-        results.withColumn("_l_category", category)
-        .groupBy("transaction_type")
-        .pivot("_l_category", categories)
-        .agg(rate)
-        .orderBy(F.asc_nulls_last("transaction_type"))
-    )
+    keyed = results.withColumn("_l_category", category)
+    if categories is None:
+        categories = [r[0] for r in keyed.select("_l_category").distinct().collect()]
+    rates = keyed.groupBy("transaction_type").pivot("_l_category", sorted(categories)).agg(rate)
+    taken, names = {"transaction_type"}, ["transaction_type"]
+    for c in sorted(categories):
+        name, number = c, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{c} ({number})"
+        taken.add(name.lower())
+        names.append(name)
+    return rates.toDF(*names).orderBy(F.asc_nulls_last(F.col("transaction_type")))
 
 
 def _listed(results: DataFrame) -> Column:

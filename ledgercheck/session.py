@@ -20,13 +20,15 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for written results.
 
     Taken from ``spark.ledgercheck.output.dir``, else the cluster's checkpoint
-    folder, else the SQL warehouse folder. All three are cluster-wide settings;
-    nothing here falls back to a machine-local temporary folder.
+    folder. Only a local session may have neither: it writes to its SQL
+    warehouse folder, which on a cluster might be local to one machine.
     """
     root = spark.conf.get(OUTPUT_ROOT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_ROOT_KEY} or spark.checkpoint.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

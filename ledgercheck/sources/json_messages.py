@@ -6,9 +6,10 @@ twelve fields becomes text: strings unescaped, numbers and booleans as
 written, arrays and objects as JSON text. Decoding is ``from_json`` with an
 all-string schema, so it runs in the JVM and works the same on streams.
 
-Completeness is tested by parsing the body as the only element of a JSON
-array: trailing text, a second document or a truncated one make that parse
-fail or yield more than one element.
+Completeness is tested by two parses: as the only element of a JSON array and
+as the only member of an object. Trailing text, a second document or a stray
+closing bracket fails at least one of them. Numbers are put in quotes before
+decoding, which keeps their digits; within arrays and objects they are not.
 """
 
 from __future__ import annotations
@@ -19,25 +20,29 @@ from pyspark.sql import functions as F
 from ..functions.text import strip
 from ..operators.fields import FIELDS
 
-_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _SCHEMA = ", ".join(f"`{f}` string" for f in FIELDS)
-# Non-finite number tokens come back from the string conversion in quotes.
-_QUOTED_TOKEN = r'^"(NaN|[+-]?Infinity|[+-]?INF)"$'
-
-
-def _elements(body: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _OPTIONS)
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# The next number after texts, words and punctuation.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_TEXT})*+)({_NUMBER})'
 
 
 def body_checks(body: Column) -> dict[str, Column]:
     """``corrupt`` flag and dead-letter ``reason`` for a message body."""
     stripped = strip(body)
-    n = F.coalesce(F.size(_elements(body)), F.lit(-1))
-    is_object = stripped.startswith("{") & (n == 1)
+    elements = F.from_json(F.concat(F.lit("["), stripped, F.lit("]")), "array<string>", _OPTIONS)
+    member = F.from_json(
+        F.concat(F.lit('{"d":'), stripped, F.lit("}")), "d string, bad string", {**_OPTIONS, "columnNameOfCorruptRecord": "bad"}
+    )
+    # Besides NaN the parser takes tokens for infinity, which no valid document has outside texts.
+    infinite = stripped.rlike("INF|Infinity") & F.regexp_replace(stripped, _TEXT, "").rlike("INF|Infinity")
+    one = (F.coalesce(F.size(elements), F.lit(-1)) == 1) & member["bad"].isNull() & ~infinite
+    is_object = stripped.startswith("{") & one
     reason = (
         F.when(stripped == "", F.lit("empty"))
         .when(is_object, F.lit(None).cast("string"))
-        .when(n == 1, F.lit("not_object"))
+        .when(one, F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
     return {"corrupt": ~is_object, "reason": reason}
@@ -45,11 +50,14 @@ def body_checks(body: Column) -> dict[str, Column]:
 
 def decoded_fields(body: Column, corrupt: Column) -> list[Column]:
     """The twelve raw text fields of an accepted body; null for corrupt ones."""
-    doc = F.from_json(body, _SCHEMA, _OPTIONS)
+    stripped = strip(body)
+    nested = F.from_json(stripped, _SCHEMA, _OPTIONS)
+    doc = F.from_json(F.regexp_replace(stripped, _UP_TO_NUMBER, '$1"$2"'), _SCHEMA, _OPTIONS)
     out = []
     for f in FIELDS:
-        value = doc.getField(f)
-        value = F.when(value.rlike(_QUOTED_TOKEN), F.regexp_extract(value, _QUOTED_TOKEN, 1)).otherwise(value)
+        value = F.when(nested[f].rlike(r"^[\[{]"), nested[f]).otherwise(doc[f])
+        # The token NaN comes back from the string conversion in quotes.
+        value = F.when(value == '"NaN"', F.lit("NaN")).otherwise(value)
         out.append(F.when(~corrupt, value).alias(f))
     return out
 

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator, Mapping
-from datetime import date, timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,14 +46,15 @@ def batch_time() -> Column:
     return F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
-def message_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages arriving as Parquet files in ``folder``."""
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages arriving as Parquet files: ``path`` is their folder, or a single file."""
     use_utc(spark)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern that only the path itself matches lets a stream read a file as well as a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def verdict_stream(messages: DataFrame, config: Mapping | None = None) -> DataFrame:
@@ -107,41 +107,31 @@ _CARRIED_TYPES = {
     **{fd.PREFIX + f: fd.FIELD_TYPES[f] for f in fd.FIELDS},
     **{fd.RAW_PREFIX + f: "string" for f in fd.QUOTED_FIELDS},
 }
+# Instants travel as microseconds: pandas has none after the year 2262.
+_INSTANTS = [c for c in _CARRIED if _CARRIED_TYPES[c] == "timestamp"]
+_DAY_MICROS = 86_400_000_000
 _STATE_SCHEMA = "totals string"
-_OUT_SCHEMA = ", ".join(f"`{c}` {_CARRIED_TYPES[c]}" for c in _CARRIED) + \
-    ", `day` date, `daily_accumulated_usd` double, `late` boolean"
+_OUT_SCHEMA = ", ".join(f"`{c}` {'bigint' if c in _INSTANTS else _CARRIED_TYPES[c]}" for c in _CARRIED) + \
+    ", `day` int, `daily_accumulated_usd` double, `late` boolean"
 
 
 def _keep_totals(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Running day totals of one account over its messages in arrival order."""
-    totals: dict[str, float] = json.loads(state.get[0]) if state.exists else {}
+    totals = {int(d): v for d, v in json.loads(state.get[0]).items()} if state.exists else {}
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "msg_id"], kind="stable")
     days, sums, lates = [], [], []
-    ts_col = fd.PREFIX + "timestamp"
-    amt_col = fd.PREFIX + "amount"
-    for ts, amount in zip(pdf[ts_col], pdf[amt_col]):
+    for micros, amount in zip(pdf[fd.PREFIX + "timestamp"], pdf[fd.PREFIX + "amount"]):
         own = float(amount) if amount is not None and amount == amount and amount > 0 else 0.0
-        day = pd.Timestamp(ts).tz_convert("UTC").date() if pd.Timestamp(ts).tzinfo else pd.Timestamp(ts).date()
-        newest = max((date.fromisoformat(d) for d in totals), default=None)
-        if newest is not None and day < newest - timedelta(days=KEPT_DAYS - 1):
-            days.append(day)
-            sums.append(own)
-            lates.append(True)
-            continue
-        iso = day.isoformat()
-        totals[iso] = totals.get(iso, 0.0) + own
+        day = int(micros) // _DAY_MICROS
+        late = bool(totals) and day <= max(totals) - KEPT_DAYS
+        if not late:
+            totals[day] = totals.get(day, 0.0) + own
+            totals = {d: v for d, v in totals.items() if d > max(totals) - KEPT_DAYS}
         days.append(day)
-        sums.append(totals[iso])
-        lates.append(False)
-        newest = max(newest, day) if newest is not None else day
-        floor = newest - timedelta(days=KEPT_DAYS - 1)
-        totals = {d: v for d, v in totals.items() if date.fromisoformat(d) >= floor}
+        sums.append(own if late else totals[day])
+        lates.append(late)
     state.update((json.dumps(totals),))
-    out = pdf[_CARRIED].copy()
-    out["day"] = days
-    out["daily_accumulated_usd"] = sums
-    out["late"] = lates
-    yield out
+    yield pdf[_CARRIED].assign(day=days, daily_accumulated_usd=sums, late=lates)
 
 
 def daily_limit_stream(messages: DataFrame, config: Mapping | None = None) -> DataFrame:
@@ -156,10 +146,13 @@ def daily_limit_stream(messages: DataFrame, config: Mapping | None = None) -> Da
         "_l_invalid", F.array_join(F.col(fd.INVALID), ",")
     )
     stateful = typed.where(~F.col("corrupt") & fd.v("timestamp").isNotNull())
-    totals = stateful.select(*_CARRIED).groupBy("account_id").applyInPandasWithState(
+    carried = [F.unix_micros(c).alias(c) if c in _INSTANTS else c for c in _CARRIED]
+    totals = stateful.select(*carried).groupBy("account_id").applyInPandasWithState(
         _keep_totals, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     totals = totals.withColumns({
+        **{c: F.timestamp_micros(c) for c in _INSTANTS},
+        "day": F.date_from_unix_date("day"),
         fd.INVALID: F.when(F.col("_l_invalid") == "", F.array().cast("array<string>")).otherwise(
             F.split("_l_invalid", ",")),
         fd.TOTAL: F.col("daily_accumulated_usd"),
@@ -196,6 +189,12 @@ def review_alert_counts(verdicts: DataFrame, hours: int = 24, slide_hours: int =
     )
 
 
+def with_open_alerts(closed: DataFrame, current: DataFrame) -> DataFrame:
+    """Alerts of closed windows as emitted, and current ones for all other windows."""
+    key = (closed["window_start"] == current["window_start"]) & closed["account_id"].eqNullSafe(current["account_id"])
+    return closed.unionByName(current.join(closed, key, "left_anti"))
+
+
 def status_counts(verdicts: DataFrame) -> DataFrame:
     """Messages per status and event hour (null hour: no usable timestamp)."""
     status = F.col("validation_status")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import json
 
 import pytest
@@ -188,20 +190,24 @@ def test_review_bursts_against_brute_force(spark):
     assert got == want
 
 
-def test_pivot_agrees_with_long_form(spark, odd_tx):
+def test_pivot_agrees_with_long_form(spark, odd_tx, folder):
     res = val.validate_batch(odd_tx)
     long = {(r.transaction_type, r.merchant_category): r.rejection_rate_pct
             for r in reports.rejection_rate_long(res).collect()}
-    pivot = reports.rejection_rate_pivot(res).collect()
-    seen = 0
-    for row in pivot:
-        d = row.asDict()
-        t = d.pop("transaction_type")
-        for category, rate in d.items():
+    # Categories that differ in case alone, such as Grocery and grocery, must still fit one table.
+    reports.rejection_rate_pivot(res).write.parquet(f"{folder}/pivot")
+    by_name = {}
+    for (kind, category), rate in long.items():
+        by_name.setdefault((kind, category.lower()), []).append(rate)
+    found = {}
+    for row in spark.read.parquet(f"{folder}/pivot").collect():
+        rates = row.asDict()
+        kind = rates.pop("transaction_type")
+        for name, rate in rates.items():
             if rate is not None:
-                assert rate == long[(t, category)]
-                seen += 1
-    assert seen == len(long)
+                found.setdefault((kind, re.sub(r" \(\d+\)$", "", name).lower()), []).append(rate)
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in by_name.items()}
+
 
 
 def test_verdict_documents_match_the_batch(spark, odd_tx):

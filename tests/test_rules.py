@@ -12,69 +12,33 @@ from ledgercheck.operators import fields as fd
 
 from .rows import judge
 
-ALONE = [
-    # rule, overrides, supplied total, fires
-    ("RG-001", {"amount": "0.01"}, None, False),
-    ("RG-001", {"amount": "0"}, None, True),
-    ("RG-001", {"amount": "-25.5"}, None, True),
-    ("RG-001", {"amount": None}, None, True),
-    ("RG-001", {"amount": "abc"}, None, True),
-    ("RG-001", {"amount": "NaN"}, None, True),
-    ("RG-001", {"amount": "true"}, None, True),
-    ("RG-001", {"amount": " 12 "}, None, False),
-    ("RG-001", {"amount": "inf"}, None, False),
-    ("RG-002", {}, 49999.99, False),
-    ("RG-002", {"amount": None}, None, False),
-    ("RG-002", {}, 52400.0, True),
-    ("RG-002", {"amount": "60000"}, None, True),
-    ("RG-002", {}, 50000.0, False),
-    ("RG-002", {"amount": "inf"}, None, True),
-    ("RG-003", {"account_age_days": "365", "daily_tx_count": "30"}, None, False),
-    ("RG-003", {"account_age_days": "10", "daily_tx_count": "20"}, None, False),
-    ("RG-003", {"account_age_days": "10", "daily_tx_count": "25"}, None, True),
-    ("RG-003", {"account_age_days": "30", "daily_tx_count": "25"}, None, False),
-    ("RG-003", {"account_age_days": "10", "daily_tx_count": "22.5"}, None, False),
-    ("RG-003", {"account_age_days": "10", "daily_tx_count": "22.0"}, None, True),
-    ("RG-004", {"currency": "USD"}, None, False),
-    ("RG-004", {"currency": "DOP"}, None, False),
-    ("RG-004", {"currency": "eur"}, None, False),
-    ("RG-004", {"currency": " Usd\u00a0"}, None, False),
-    ("RG-004", {"currency": "IRR"}, None, True),
-    ("RG-004", {"currency": "KPW"}, None, True),
-    ("RG-004", {"currency": "BTC"}, None, True),
-    ("RG-004", {"currency": None}, None, True),
-    ("RG-004", {"currency": "  "}, None, True),
-    ("RG-005", {"country_code": "DO"}, None, False),
-    ("RG-005", {"country_code": None}, None, False),
-    ("RG-005", {"country_code": "VE"}, None, True),
-    ("RG-005", {"country_code": " ve "}, None, True),
-    ("RG-005", {"country_code": "USA"}, None, False),
-    ("RG-006", {"transaction_type": "WITHDRAWAL", "amount": "100", "balance_before": "500"}, None, False),
-    ("RG-006", {"transaction_type": "DEPOSIT", "amount": "900", "balance_before": "100"}, None, False),
-    ("RG-006", {"transaction_type": "WITHDRAWAL", "amount": "900", "balance_before": "100"}, None, True),
-    ("RG-006", {"transaction_type": "TRANSFER", "amount": "900", "balance_before": "100"}, None, True),
-    ("RG-006", {"transaction_type": "TRANSFER", "balance_before": None}, None, True),
-    ("RG-006", {"transaction_type": "transfer", "amount": "100", "balance_before": "100"}, None, False),
-    ("RG-006", {"transaction_type": "PAYMENT", "balance_before": None}, None, False),
-    ("RG-006", {"transaction_type": None, "balance_before": None}, None, False),
-    ("RG-007", {"amount": "9000", "timestamp": "2025-01-10T14:30:00Z"}, None, False),
-    ("RG-007", {"amount": "4999", "timestamp": "2025-01-10T03:15:00Z"}, None, False),
-    ("RG-007", {"amount": "6000", "timestamp": "2025-01-10T05:00:00Z"}, None, False),
-    ("RG-007", {"amount": "6000", "timestamp": "2025-01-10T03:15:00Z"}, None, True),
-    ("RG-007", {"amount": "6000", "timestamp": "2025-01-10T02:00:00Z"}, None, True),
-    ("RG-007", {"amount": "5000", "timestamp": "2025-01-10T03:00:00Z"}, None, False),
-    ("RG-007", {"amount": "6000", "timestamp": "2025-01-10T23:30:00-04:00"}, None, True),
-    ("RG-008", {}, None, False),
-    ("RG-008", {"country_code": None, "merchant_category": None}, None, False),
-    ("RG-008", {"account_id": None}, None, True),
-    ("RG-008", {"transaction_type": "CRYPTO_SWAP"}, None, True),
-    ("RG-008", {"timestamp": "not a time"}, None, True),
-    ("RG-008", {"account_age_days": "-3"}, None, True),
-    ("RG-008", {"daily_tx_count": "22.5"}, None, True),
-    ("RG-008", {"daily_tx_count": "22.0"}, None, False),
-    ("RG-008", {"transaction_type": "PAYMENT", "balance_before": None}, None, True),
-    ("RG-008", {"timestamp": "2025-W02-5"}, None, True),
+# For each rule: what is changed in a good record (and its day total) so that it just holds, and just fails.
+HOLDS = [
+    ("RG-001", {"amount": "1e-9"}, None), ("RG-001", {"amount": "\u00a07.5\t"}, None), ("RG-001", {"amount": "Infinity"}, None),
+    ("RG-002", {"amount": "50000"}, None), ("RG-002", {"amount": "1"}, 50000.0), ("RG-002", {"amount": "-1"}, None),
+    ("RG-003", {"account_age_days": "29", "daily_tx_count": "20"}, None), ("RG-003", {"account_age_days": "30", "daily_tx_count": "21"}, None),
+    ("RG-003", {"account_age_days": None, "daily_tx_count": "21"}, None),
+    *(("RG-004", {"currency": c}, None) for c in ("gbp", "Cad", "\u2003DOP ")),
+    *(("RG-005", {"country_code": c}, None) for c in ("FR", "I R", "AFG", "")),
+    ("RG-006", {"transaction_type": " withdrawal", "amount": "77.7", "balance_before": "77.7"}, None),
+    ("RG-006", {"transaction_type": "DEPOSIT", "amount": "77.7", "balance_before": "-1"}, None),
+    ("RG-007", {"amount": "5000.01", "timestamp": "2026-02-09T01:59:59Z"}, None),
+    ("RG-007", {"amount": "5000.01", "timestamp": "2026-02-09T05:00:00Z"}, None), ("RG-007", {"amount": "5000", "timestamp": "2026-02-09T02:00:00Z"}, None),
+    ("RG-008", {"account_age_days": "0", "daily_tx_count": "0"}, None), ("RG-008", {"transaction_type": "deposit ", "is_flagged": None}, None),
 ]
+FAILS = [
+    *(("RG-001", {"amount": a}, None) for a in ("-1e-9", "0.0", "", "1,5", "NaN", None)),
+    ("RG-002", {"amount": "50000.01"}, None), ("RG-002", {"amount": "1"}, 50000.01), ("RG-002", {"amount": "Infinity"}, None),
+    ("RG-003", {"account_age_days": "29", "daily_tx_count": "21"}, None), ("RG-003", {"account_age_days": "0.0", "daily_tx_count": "21.0"}, None),
+    *(("RG-004", {"currency": c}, None) for c in ("MXN", "US D", "\u00a0", None)),
+    *(("RG-005", {"country_code": c}, None) for c in ("mm", " YE", "Af")),
+    ("RG-006", {"transaction_type": "withdrawal", "amount": "77.71", "balance_before": "77.7"}, None),
+    ("RG-006", {"transaction_type": "TRANSFER", "balance_before": "NaN"}, None),
+    ("RG-007", {"amount": "5000.01", "timestamp": "2026-02-09T04:59:59.999Z"}, None), ("RG-007", {"amount": "5000.01", "timestamp": "2026-02-09T07:30+05:30"}, None),
+    *(("RG-008", {f: None}, None) for f in ("transaction_id", "timestamp", "daily_tx_count", "balance_before")),
+    ("RG-008", {"transaction_type": "REFUND"}, None), ("RG-008", {"account_age_days": "-1"}, None), ("RG-008", {"daily_tx_count": "-1"}, None),
+]
+ALONE = [(*case, False) for case in HOLDS] + [(*case, True) for case in FAILS]
 
 
 def test_each_rule_alone(spark):
@@ -87,41 +51,38 @@ def test_each_rule_alone(spark):
 
 
 def test_messages_and_fields(spark):
-    r = judge(spark, [({}, 52400.0), ({"account_id": None}, None), ({"transaction_type": "TRANSFER",
+    r = judge(spark, [({}, 61250.0), ({"account_id": None}, None), ({"transaction_type": "TRANSFER",
                                                                         "balance_before": None}, None)])
-    assert "$52,400" in r[0].alone["RG-002"].message and "$50,000" in r[0].alone["RG-002"].message
+    assert "$61,250" in r[0].alone["RG-002"].message and "$50,000" in r[0].alone["RG-002"].message
     assert r[1].alone["RG-008"].field == "account_id" and "account_id" in r[1].alone["RG-008"].message
     assert r[2].alone["RG-006"].field == "balance_before"
 
 
-def test_schema_message_lists_five_problems(spark):
-    only_two = {f: None for f in fd.FIELDS if f not in ("amount", "currency")}
-    r = judge(spark, [(only_two, None)])[0].alone["RG-008"]
+def test_schema_message_lists_every_problem(spark):
+    gone = ["transaction_id", "account_id", "transaction_type", "timestamp", "account_age_days", "daily_tx_count", "balance_before"]
+    r = judge(spark, [({f: None for f in gone}, None)])[0].alone["RG-008"]
     assert r.field == "transaction_id"
-    assert r.message.count("; ") == 4 and r.message.endswith("(+2 more)")
+    assert [f for f in gone if f"'{f}' is missing" in r.message] == gone
 
 
+OFF = {"enabled": False}
+LATE = {"timestamp": "2026-02-09T03:00:00Z", "amount": "5001"}
 CHAIN = [
     # overrides, total, config, status, listed, evaluated
-    ({}, None, None, "APPROVED", "", 8),
-    ({}, 52400.0, None, "REJECTED", "RG-002", 8),
-    ({"country_code": "IR"}, None, None, "REVIEW", "RG-005", 8),
-    ({"country_code": "IR"}, 60000.0, None, "REJECTED", "RG-002|RG-005", 8),
-    ({"amount": "-10", "currency": "BTC"}, None, None, "REJECTED", "RG-001", 1),
-    ({"transaction_type": "WITHDRAWAL", "amount": "80000", "balance_before": "1000"}, 80000.0, None,
-     "REJECTED", "RG-002|RG-006", 6),
-    ({"currency": "IRR", "country_code": "IR"}, None, None, "REJECTED", "RG-004", 4),
-    ({"country_code": "IR"}, None, {"RG-005": {"enabled": False}}, "APPROVED", "", 7),
-    ({}, None, {"RG-002": {"daily_limit_usd": 100}}, "REJECTED", "RG-002", 8),
-    ({f: None for f in fd.FIELDS}, None, None, "REJECTED", "RG-001", 1),
-    ({"amount": "[1, 2]", "timestamp": '{"a": 1}', "daily_tx_count": "text"}, None, None, "REJECTED", "RG-001", 1),
-    ({"transaction_type": "TRANSFER", "amount": "61000", "timestamp": "2025-01-10T03:20:00Z", "country_code": "IR",
-      "account_age_days": "12", "daily_tx_count": "27", "balance_before": "8000"}, None, None,
-     "REJECTED", "RG-002|RG-003|RG-005|RG-006", 6),
-    ({"transaction_type": "PAYMENT", "balance_before": None}, None, None, "REJECTED", "RG-008", 8),
-    ({f: None for f in fd.FIELDS}, None, {r: {"enabled": False} for r in
-                                          ("RG-001", "RG-002", "RG-003", "RG-004", "RG-005", "RG-006", "RG-007",
-                                           "RG-008")}, "APPROVED", "", 0),
+    ({"currency": "gbp"}, 1.0, None, "APPROVED", "", 8),
+    # Each critical rule ends the chain at its place ...
+    ({"amount": "0", "country_code": "KP"}, None, None, "REJECTED", "RG-001", 1),
+    ({"currency": "MXN", "country_code": "KP"}, 50001.0, None, "REJECTED", "RG-002|RG-004", 4),
+    ({**LATE, "transaction_type": "TRANSFER", "balance_before": "5000"}, None, None, "REJECTED", "RG-006", 6),
+    ({**LATE, "daily_tx_count": "-1"}, None, None, "REJECTED", "RG-007|RG-008", 8),
+    # ... others add up.
+    (LATE, None, None, "REVIEW", "RG-007", 8),
+    ({**LATE, "country_code": "mm"}, None, None, "REVIEW", "RG-005|RG-007", 8),
+    ({**LATE, "account_age_days": "1", "daily_tx_count": "21"}, 50001.0, None, "REJECTED", "RG-002|RG-003|RG-007", 8),
+    # Settings change thresholds and leave rules out.
+    (LATE, None, {"RG-007": {"start_hour_utc": 4}}, "APPROVED", "", 8),
+    ({"currency": "MXN", "country_code": "mm"}, None, {"RG-004": OFF}, "REVIEW", "RG-005", 7),
+    ({"amount": "0"}, None, {f"RG-00{k}": OFF for k in range(1, 9)}, "APPROVED", "", 0),
 ]
 
 

@@ -150,3 +150,51 @@ def test_stream_aggregates_equal_batch(spark, folder):
         assert n == sum(1 for r in batch.collect() if rule in (r.violated_rules or "").split("|"))
     dead = {r.msg_id for r in spark.read.parquet(f"{folder}/dead").collect()}
     assert dead == {r.msg_id for r in batch.where("validation_status = 'ERROR'").collect()}
+
+
+def _at(text):
+    from datetime import datetime
+
+    return datetime.fromisoformat(text)
+
+
+def test_closed_alerts_are_emitted_once_and_open_ones_are_current(spark, folder):
+    schema = "validation_status string, event_ts timestamp, account_id string, amount double"
+
+    def land(name, rows):
+        spark.createDataFrame([("REVIEW", _at(t), a, 1.0) for t, a in rows], schema).coalesce(1).write.mode("append").parquet(f"{folder}/verdicts")
+
+    def alerts():
+        counts = online.review_alert_counts(spark.readStream.schema(schema).parquet(f"{folder}/verdicts"))
+        online.run_to_end(lambda: online.append_to(counts.where("reviews > 3"), f"{folder}/closed", f"{folder}/cp1"))
+        online.run_to_end(lambda: online.upsert_batches(counts, f"{folder}/counts", f"{folder}/cp2"))
+        closed = spark.read.schema(counts.schema).parquet(f"{folder}/closed")
+        current = online.latest_rows(spark, f"{folder}/counts", ["window_start", "window_end", "account_id"]).where("reviews > 3")
+        return closed, online.with_open_alerts(closed, current)
+
+    land("first", [("2026-02-09T10:10:00", "a")] * 4 + [("2026-02-09T10:20:00", "b")] * 3)
+    closed, everything = alerts()
+    assert closed.count() == 0 and everything.count() == 24
+    land("later", [("2026-02-12T00:00:00", "c")] * 4)
+    closed, everything = alerts()
+    assert {(r.account_id, r.reviews) for r in closed.collect()} == {("a", 4)} and closed.count() == 24
+    assert everything.groupBy("window_start", "account_id").count().where("count > 1").count() == 0
+    assert everything.count() == 48
+
+
+def test_a_stream_reads_a_table_stored_as_a_folder_or_a_file(spark, folder):
+    messages = spark.read.parquet(f"{data('odd')}/json_messages.parquet")
+    messages.repartition(3).write.parquet(f"{folder}/json_messages.parquet")
+    for path in (f"{folder}/json_messages.parquet", f"{data('odd')}/json_messages.parquet"):
+        name = f"{folder}/out-{len(path)}"
+        online.run_to_end(lambda: online.append_to(online.message_stream(spark, path), name, f"{name}-cp"))
+        assert spark.read.parquet(name).count() == messages.count()
+
+
+def test_far_future_timestamps_do_not_stop_the_day_totals(spark, folder):
+    bodies = [f'{{"account_id": "x", "amount": {k}, "timestamp": "{y}-12-31T10:00:00Z"}}' for k, y in ((5, 2026), (6, 9999), (7, 9999))]
+    rows = [(k, _at("2026-02-09T00:00:00"), b, None) for k, b in enumerate(bodies)]
+    spark.createDataFrame(rows, online.MESSAGE_SCHEMA).write.parquet(f"{folder}/in")
+    online.run_to_end(lambda: online.append_to(online.daily_limit_stream(online.message_stream(spark, f"{folder}/in")), f"{folder}/out", f"{folder}/cp"))
+    got = {r.msg_id: (str(r.day), r.daily_accumulated_usd) for r in spark.read.parquet(f"{folder}/out").select("msg_id", F.col("day").cast("string").alias("day"), "daily_accumulated_usd").collect()}
+    assert got == {0: ("2026-12-31", 5.0), 1: ("9999-12-31", 6.0), 2: ("9999-12-31", 13.0)}
