@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .operators import fields as fd
 from .operators.custom import column_rule, python_rule, raised
 from .operators.rules import ALTA, CRITICA, REVIEW, build_rules
-from .plans import approx, channels, configurations, effectiveness, fraud_model, incremental, monitoring, profiling, reports
+from .plans import approx, channels, configurations, effectiveness, fraud_model, incremental, limits, monitoring, profiling, reports
 from .plans import validation as val
 from .session import checkpoint_folder, run_folder, use_utc
 from .sources import csv_lines, json_messages, results
@@ -144,6 +144,21 @@ def validate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(spark, _tx(spark, data_dir), upto="2026-02-23T00:00:00Z", after="2026-02-16T00:00:00Z")
 
 
+def revise_late_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct stored verdicts for the records that landed in the following week.
+
+    The results table is written before and after; the revised rows are returned.
+    """
+    tx, folder = _tx(spark, data_dir), run_folder(spark, "revise_late_verdicts")
+    after, upto = "2026-02-16T00:00:00Z", "2026-02-23T00:00:00Z"
+    incremental.verdicts_by_copy(tx.where(F.col("landed_at") <= F.lit(after).cast("timestamp"))).write.parquet(f"{folder}/results/v=0")
+    stored = spark.read.parquet(f"{folder}/results/v=0")
+    incremental.late_revisions(tx, stored, after, upto).write.parquet(f"{folder}/revisions")
+    revisions = spark.read.parquet(f"{folder}/revisions")
+    incremental.with_revisions(stored, revisions).write.parquet(f"{folder}/results/v=1")
+    return revisions.drop("copy")
+
+
 def upsert_latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest verdict per transaction id into a results table."""
     return incremental.upsert_latest(spark, run_folder(spark, "latest_verdicts"), _tx(spark, data_dir))
@@ -358,6 +373,17 @@ def rule_precision_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.rule_precision_by_day(_results(spark, data_dir))
 
 
+def repeat_caused_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.repeat_caused_rejections(_tx(spark, data_dir))
+
+
+def recalibrate_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set a daily limit per account profile, save the limits and show their effect."""
+    tx, folder = _tx(spark, data_dir), run_folder(spark, "daily_limits")
+    limits.segment_limits(tx).write.parquet(folder)
+    return limits.limit_effects(tx, spark.read.parquet(folder))
+
+
 def supplied_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the supplied daily counts; the share of doubtful rows per file is written beside."""
     tx = _tx(spark, data_dir)

@@ -26,6 +26,18 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
 _SLACK = 5.0
+PARTS = 64
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """Join ``rows`` with ``groups``, a table of one row per group.
+
+    A few groups may hold all rows, so each is split into ``PARTS`` join keys by
+    a hash of the column ``spread_by``.
+    """
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parts = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(PARTS)).cast("int"))
+    return parts.join(copies, [*on, "_part"]).drop("_part")
 
 
 def exact_quantiles(
@@ -60,7 +72,7 @@ def exact_quantiles(
           for i in range(len(probs))],
     )
     counts = vals.groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    keyed = counts.join(bounds, g) if g else counts.crossJoin(F.broadcast(bounds))
+    keyed = join_groups(counts, bounds, g, "_x") if g else counts.crossJoin(F.broadcast(bounds))
 
     below = keyed.groupBy(*g).agg(
         *[F.sum(F.when(F.col("_x") < F.col(f"_lo{i}"), F.col("_c")).otherwise(0)).alias(f"_below{i}")

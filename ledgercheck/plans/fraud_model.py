@@ -20,12 +20,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
 from ..operators import fields as fd
 from ..operators.rules import DEFAULT_CONFIG, RULE_IDS
+from ..session import checkpoint_folder
 from .effectiveness import flag
 from .validation import ROW_REF, validated
 
@@ -49,11 +50,17 @@ def _finite(c: Column) -> Column:
 def with_burst_counts(df: DataFrame) -> DataFrame:
     """Transactions of the same account in the same UTC hour (bursts).
 
-    A window per (account, hour): even the busiest account is split by hour.
+    ``df`` is a landed table. Hours are counted first, so no task holds all rows
+    of one; rows without a timestamp have no count and are spread by their line.
     """
-    hour = F.date_trunc("hour", fd.v("timestamp"))
-    w = Window.partitionBy("account_id", hour)
-    return df.withColumn("_l_burst", F.when(hour.isNotNull(), F.count(F.lit(1)).over(w)))
+    hour = F.unix_micros(F.date_trunc("hour", "timestamp"))
+    nowhere = -1 - F.pmod(F.xxhash64("source_file", "line_no"), F.lit(1 << 40))
+    counts = df.where(F.col("timestamp").isNotNull()).groupBy(
+        F.col("account_id").alias("_l_account"), hour.alias("_l_hour")
+    ).agg(F.count(F.lit(1)).alias("_l_count"))
+    same = F.col("account_id").eqNullSafe(F.col("_l_account")) & (F.coalesce(hour, nowhere) == F.col("_l_hour"))
+    found = F.when(F.col("timestamp").isNotNull(), F.col("_l_count"))
+    return df.join(counts, same, "left").withColumn("_l_burst", found).drop("_l_account", "_l_hour", "_l_count")
 
 
 def feature_columns(df: DataFrame) -> dict[str, Column]:
@@ -121,13 +128,16 @@ def train_fraud_score(transactions: DataFrame, model_folder: str | None = None,
 
     The model and its feature list are saved to ``model_folder`` when given.
     """
-    base = with_burst_counts(validated(transactions, config))
+    checkpoint_folder(transactions.sparkSession)
+    base = validated(with_burst_counts(transactions), config)
     feats = feature_columns(base)
     rows = base.withColumns(feats).withColumns(
         {"_l_holdout": held_out(F.col("transaction_id")),
          "label": F.col("is_flagged").cast("double")}
     )
     names = list(feats)
+    # Fitting, two evaluations and scoring all read these rows.
+    rows = rows.select(*ROW_REF, *names, "_l_holdout", "label").checkpoint()
     assembler = VectorAssembler(inputCols=names, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     learner = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, maxIter=max_iter)

@@ -8,6 +8,8 @@ covers, not to the whole history. Results are appended to a table
 partitioned by range; re-running a range replaces only that range's own partition, and the
 completed ranges are recorded so a restarted run resumes after the last one.
 
+``late_revisions`` finds stored verdicts whose day total late records raise.
+
 ``upsert_latest`` keeps one current verdict per transaction id: the record
 with the greatest (landed_at, source_file, line_no) wins. Merging writes a
 new version of the table; applying the same input twice changes nothing.
@@ -19,13 +21,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.text import clean_text
 from ..operators import fields as fd
 from ..operators.rules import build_rules
+from ..operators.running_total import contribution
 from .validation import ROW_REF, SHORT_VERDICT, validated
 
 INCREMENT_COLUMNS = (*ROW_REF, "landed_at", "daily_accumulated_usd", *SHORT_VERDICT)
@@ -37,6 +40,17 @@ def _ts(value: str | datetime) -> datetime:
     return datetime.fromisoformat(value.replace("Z", "+00:00")).astimezone(timezone.utc)
 
 
+def within_days_of(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``seen`` between the first and the last UTC day of ``new``.
+
+    The two days become constants, so the scan skips files of other days.
+    """
+    day = F.date_trunc("day", "timestamp")
+    first, last = new.agg(*(F.coalesce(F.unix_micros(f(day)), F.lit(0)) for f in (F.min, F.max))).first()
+    end = last + 86_400_000_000 - 1
+    return seen.where(F.col("timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(end))))
+
+
 def validate_range(transactions: DataFrame, after: str | datetime, upto: str | datetime,
                    config: Mapping | None = None) -> DataFrame:
     """Verdicts of records landed in (after, upto], as a full run up to ``upto`` gives."""
@@ -46,7 +60,7 @@ def validate_range(transactions: DataFrame, after: str | datetime, upto: str | d
     touched = new.select(
         F.col("account_id").alias("_l_acct"), F.to_date("timestamp").alias("_l_day")
     ).where(F.col("_l_day").isNotNull()).distinct()
-    same_day = seen.join(
+    same_day = within_days_of(seen, new).join(
         touched,
         F.col("account_id").eqNullSafe(F.col("_l_acct")) & (F.to_date("timestamp") == F.col("_l_day")),
         "left_semi",
@@ -59,6 +73,53 @@ def validate_range(transactions: DataFrame, after: str | datetime, upto: str | d
     )
 
 
+VERDICT = ("daily_accumulated_usd", "validation_status", "violated_rules")
+
+
+def verdicts_by_copy(transactions: DataFrame, *keep: str) -> DataFrame:
+    """Verdicts with ``copy``, which numbers identical records by their day totals."""
+    order = Window.partitionBy("source_file", "line_no").orderBy(fd.TOTAL)
+    return validated(transactions).withColumns({"copy": F.row_number().over(order), VERDICT[0]: F.col(fd.TOTAL)}).select(
+        *ROW_REF, "copy", *VERDICT, *keep
+    )
+
+
+def late_revisions(transactions: DataFrame, stored: DataFrame, after: str | datetime, upto: str | datetime) -> DataFrame:
+    """Corrected verdicts of records landed by ``after``, given those landed by ``upto``.
+
+    ``stored`` holds the verdicts given so far (see ``verdicts_by_copy``). Late
+    records raise the day total of those that follow them in time, so only
+    account-days that a late record falls on are validated again.
+    """
+    lo, hi = F.lit(_ts(after)).cast("timestamp"), F.lit(_ts(upto)).cast("timestamp")
+    seen = transactions.where((F.col("landed_at") <= hi) & F.col("timestamp").isNotNull())
+    late = seen.where((F.col("landed_at") > lo) & (contribution(F.col("amount")) > 0))
+    days = late.groupBy(F.col("account_id").alias("_l_acct"), F.to_date("timestamp").alias("_l_day")).agg(
+        F.min("timestamp").alias("_l_first")
+    )
+    touched = within_days_of(seen, late).join(
+        days, F.col("account_id").eqNullSafe(F.col("_l_acct")) & (F.to_date("timestamp") == F.col("_l_day"))
+    )
+    again = verdicts_by_copy(touched, "landed_at", "timestamp", "_l_first")
+    again = again.where((F.col("landed_at") <= lo) & (F.col("timestamp") > F.col("_l_first")))
+    before = stored.select("source_file", "line_no", "copy", F.col(VERDICT[0]).alias("old_total_usd"),
+                           F.col("validation_status").alias("old_status"))
+    return again.join(before, ["source_file", "line_no", "copy"]).select(
+        *ROW_REF, "copy", "old_total_usd", F.col(VERDICT[0]).alias("new_total_usd"),
+        "old_status", F.col("validation_status").alias("new_status"), "violated_rules",
+    )
+
+
+def with_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The stored verdicts with revised ones in place; revising twice changes nothing more."""
+    key = ["source_file", "line_no", "copy"]
+    new = revisions.select(*key, F.struct("new_total_usd", "new_status", "violated_rules").alias("new"))
+    replaced = stored.join(new, key, "left")
+    values = [F.when(F.col("new").isNull(), F.col(c)).otherwise(F.col("new")[n]).alias(c)
+              for c, n in zip(VERDICT, ("new_total_usd", "new_status", "violated_rules"))]
+    return replaced.select(*ROW_REF, "copy", *values)
+
+
 @dataclass
 class IncrementalValidator:
     """Appends each landed range's verdicts to ``results_folder``.

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_text
+from ..operators import fields as fd
 from ..operators.rules import DEFAULT_CONFIG
+from .validation import LANDED_ORDER, validated
 
 FREQUENCY_LIMIT = DEFAULT_CONFIG["RG-003"]["max_daily_tx"]
 
@@ -47,6 +49,37 @@ def doubtful_rows_by_file(tx: DataFrame, checked: DataFrame) -> DataFrame:
     return marked.groupBy("source_file").agg(F.count("*").alias("rows"), F.count("of_day").alias("doubtful_rows"))
 
 
+def current_records(tx: DataFrame) -> DataFrame:
+    """The latest-landed record of each transaction, copies counting as one.
+
+    Records without an id are transactions of their own, one per file and line.
+    """
+    identity = clean_text(F.col("transaction_id"))
+    place = F.when(identity.isNull(), F.struct("source_file", "line_no"))
+    record = F.struct(*LANDED_ORDER, *(c for c in tx.columns if c not in LANDED_ORDER))
+    latest = tx.groupBy(identity.alias("_l_id"), place.alias("_l_place")).agg(F.max(record).alias("_l_record"))
+    return latest.select(*(F.col(f"_l_record.{c}").alias(c) for c in tx.columns))
+
+
+def repeat_caused_rejections(tx: DataFrame) -> DataFrame:
+    """Transactions rejected only because resent records and copied files were counted again.
+
+    A current record appears if it passes when every transaction counts once,
+    while it or a copy of it is rejected when all landed rows count.
+    """
+    line = ["source_file", "line_no"]
+    status, total = F.col("validation_status"), F.col(fd.TOTAL)
+    single = validated(current_records(tx)).where(status != "REJECTED").select(
+        *line, "transaction_id", "account_id", total.alias("single_total_usd"), status.alias("single_status")
+    )
+    counted = validated(tx).groupBy(*line).agg(
+        F.max(total).alias("counted_total_usd"), F.bool_or(status == "REJECTED").alias("_l_rejected")
+    ).where("_l_rejected")
+    return single.join(counted, line).select(
+        *line, "transaction_id", "account_id", "single_total_usd", "counted_total_usd", "single_status"
+    )
+
+
 def rule_precision_by_day(results: DataFrame) -> DataFrame:
     """Daily precision and recall of rejections against the fraud label."""
     rejected, fraud = F.col("validation_status") == "REJECTED", F.col("is_flagged")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions.parse import nan_to_null
 from ..functions.text import clean_text
-from ..operators.quantiles import exact_quantiles
+from ..operators.quantiles import exact_quantiles, join_groups
 
 HISTOGRAM_BINS = 60
 
@@ -125,9 +125,8 @@ def _box(amounts: DataFrame, quartiles: DataFrame) -> DataFrame:
     )
     a = F.col("amount")
     inside = (a >= F.col("_l_lo")) & (a <= F.col("_l_hi"))
-    stats = amounts.join(fenced.select("transaction_type", "_l_lo", "_l_hi"), "transaction_type").groupBy(
-        "transaction_type"
-    ).agg(
+    fences = fenced.select("transaction_type", "_l_lo", "_l_hi")
+    stats = join_groups(amounts, fences, ["transaction_type"], "amount").groupBy("transaction_type").agg(
         F.min(F.when(inside, a)).alias("whisker_low"),
         F.max(F.when(inside, a)).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"),
