@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
 
@@ -25,9 +26,9 @@ class Model(NamedTuple):
     """What encoding and decoding need of a model file."""
 
     merges: bool  # pieces are built by ranked merges (BPE), not chosen by likelihood
-    pieces: list[tuple[str, float, int]]  # text, score, type; the place is the id
+    pieces: tuple[tuple[str, float, int], ...]  # text, score, type; the place is the id
     dummy_prefix: bool
-    halves: dict[int, tuple[int, int]]  # the two pieces that each merged piece comes from
+    halves: tuple[tuple[int, tuple[int, int]], ...]  # merged pieces, with the two that each comes from
 
 
 def load_model(path: str | None = None) -> Model:
@@ -42,7 +43,8 @@ def load_model(path: str | None = None) -> Model:
     if normal.precompiled_charsmap or normal.remove_extra_whitespaces or not normal.escape_whitespaces or kind not in (1, 2):
         raise ValueError("only unigram and BPE models that keep the text as it is can be used")
     pieces = [(p.piece, p.score, p.type) for p in proto.pieces]
-    return Model(kind == 2, pieces, normal.add_dummy_prefix, _halves(pieces) if kind == 2 else {})
+    halves = tuple(_halves(pieces).items()) if kind == 2 else ()
+    return Model(kind == 2, tuple(pieces), normal.add_dummy_prefix, halves)
 
 
 def _halves(pieces: list[tuple[str, float, int]]) -> dict[int, tuple[int, int]]:
@@ -78,7 +80,7 @@ class Encoder(dict):
 
     def __init__(self, model: Model) -> None:
         super().__init__()
-        self.merges, self.halves = model.merges, model.halves
+        self.merges, self.halves = model.merges, dict(model.halves)
         self.texts, self.scores, kinds = map(list, zip(*model.pieces))
         self.unknown = kinds.index(UNKNOWN)
         self.bytes = {int(self.texts[i][3:5], 16): i for i, kind in enumerate(kinds) if kind == BYTE}
@@ -171,6 +173,12 @@ class Encoder(dict):
         return holds
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(model: Model) -> Encoder:
+    """The process's encoder, so that chunks encoded in one task serve the next."""
+    return Encoder(model)
+
+
 def encode(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``ids`` of each whole text, as the model's own library gives them.
 
@@ -180,7 +188,7 @@ def encode(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
+        encoder = shared_encoder(model)
         prefix = SPACE if model.dummy_prefix else ""
         for batch in batches:
             packed = [
