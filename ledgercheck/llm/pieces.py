@@ -20,6 +20,12 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 CACHED_CHUNKS = 500_000
+# Ways to cut a text into chunks, finest first: at spaces and where letters meet other characters, at spaces, not at all.
+CHUNKS = (
+    rf"{SPACE}*(?:[^\W\d_¹²³¼½¾]+|(?:[^\w{SPACE}]+|[\d_¹²³¼½¾]+)++)|{SPACE}+",
+    f"{SPACE}*[^{SPACE}]+|{SPACE}+",
+    "(?s:.+)",
+)
 
 
 class Model(NamedTuple):
@@ -74,8 +80,8 @@ class Encoder(dict):
     that survives is the one whose seam no earlier merge would have crossed,
     which gives the ids that merging pair by pair gives.
 
-    No piece continues past a space that follows another character (else the
-    whole text is one chunk), so chunks are independent and results are kept.
+    A text is cut where no piece of the model can lie across the cut, so chunks
+    are independent and results are kept.
     """
 
     def __init__(self, model: Model) -> None:
@@ -93,8 +99,7 @@ class Encoder(dict):
             if not self.merges or len(piece) == 1 or i in self.halves:
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        crosses = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.chunks = re.compile("(?s).+" if crosses else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self.chunks = re.compile(next(c for c in CHUNKS if all(re.fullmatch(c, p) for p in self.ids) or c == CHUNKS[-1])).findall
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
