@@ -19,7 +19,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 200_000
+ROWS_AT_ONCE = 256  # of an Arrow batch, which may hold thousands of long texts
 # Ways to cut a text into chunks, finest first: at spaces and where letters meet other characters, at spaces, not at all.
 CHUNKS = (
     rf"{SPACE}*(?:[^\W\d_¹²³¼½¾]+|(?:[^\w{SPACE}]+|[\d_¹²³¼½¾]+)++)|{SPACE}+",
@@ -195,7 +196,7 @@ def encode(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(model)
         prefix = SPACE if model.dummy_prefix else ""
-        for batch in batches:
+        for batch in _parts(batches):
             packed = [
                 b"".join(map(encoder.__getitem__, encoder.chunks(prefix + text.replace(" ", SPACE)))) if text else b""
                 for text in batch.column(1).to_pylist()
@@ -220,7 +221,7 @@ def decode(encoded: DataFrame, model: Model) -> DataFrame:
             else " ⁇ ".encode() if kind == UNKNOWN else b""
             for p, _, kind in model.pieces
         ]
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [
                 b"".join(map(spelt.__getitem__, ids or ())).decode("utf-8", "replace") for ids in _lists(batch.column(1))
             ]
@@ -231,6 +232,12 @@ def decode(encoded: DataFrame, model: Model) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for low in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(low, ROWS_AT_ONCE)
+
+
 def _lists(column: pa.Array) -> Iterator[list[int]]:
     ends = column.offsets.to_numpy()
     ids = column.values.to_numpy(zero_copy_only=False)
