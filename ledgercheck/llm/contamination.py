@@ -28,6 +28,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     three rare words stand in the document as far apart as in the item, give or
     take ``slack`` words. ``version``, a hash of the text, tells rows of one
     ``doc_id`` apart.
+    Items without an id are searched too and count as one item, null, listed last.
     Null and empty texts have no words. Rows alike in ``doc_id`` and text get
     equal results; other columns are ignored.
 
@@ -69,13 +70,13 @@ def _postings(index: DataFrame) -> DataFrame:
 
 def _anchors(index: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """The words to look up: ``term`` at ``place`` of an item, the two rarest of each run."""
-    words = runs.select("item", "edition", F.posexplode("words").alias("place", "word")).select(
-        "item", "edition", "place", F.hash("word").alias("term")
+    words = runs.select("item", "edition", F.size("words").alias("size"), F.posexplode("words").alias("place", "word")).select(
+        "item", "edition", "size", "place", F.hash("word").alias("term")
     )
     counts = _postings(index).join(if_small(words.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("n"))
-    ranked = words.join(counts, "term").groupBy("item", "edition").agg(
+    ranked = words.join(counts, "term").groupBy("item", "edition", "size").agg(
         F.map_from_entries(F.collect_list(F.struct("place", F.struct("n", "place", "term")))).alias("at")
-    ).join(runs.select("item", "edition", F.size("words").alias("size")), ["item", "edition"])
+    )
     length = F.least(F.col("size"), F.lit(window))
 
     def rarest(start: Column) -> Column:
@@ -109,9 +110,12 @@ def _places(index: DataFrame, anchors: DataFrame, slack: int) -> DataFrame:
 
 def _matches(rows: DataFrame, places: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """Compare items and documents word by word at the places found."""
-    asked = places.join(runs, ["item", "edition"]).groupBy("doc_id", "version").agg(
+    texts_of = runs.select(F.col("item").alias("of_item"), F.col("edition").alias("of_edition"), "words")
+    same = F.col("item").eqNullSafe(F.col("of_item")) & (F.col("edition") == F.col("of_edition"))
+    asked = places.join(texts_of, same).groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("item", "words", "shifts")).alias("asked"),
-        F.collect_set(F.when(F.col("near"), F.col("item"))).alias("near"),
+        # In a struct, for the set would leave out a null item.
+        F.collect_set(F.when(F.col("near"), F.struct("item"))).alias("near"),
     ).withColumnsRenamed({"doc_id": "of_id", "version": "of_version"}).checkpoint()
     wanted = if_small(asked.select(F.col("of_id").alias("wanted_id"), F.col("of_version").alias("wanted")))
     texts = rows.join(
@@ -139,7 +143,7 @@ def _matches(rows: DataFrame, places: DataFrame, runs: DataFrame, window: int) -
     checked = joined.select("doc_id", "version", "near", F.filter(F.transform("asked", matched), lambda m: F.size(m["covered"]) > 0).alias("m"))
     return checked.select(
         "doc_id", "version", F.array_sort(F.array_distinct("m.item")).alias("items"),
-        F.size(F.array_union("near", "m.item")).alias("n_near"),
+        F.size(F.array_union("near.item", "m.item")).alias("n_near"),
         F.size(F.array_distinct(F.flatten("m.covered"))).alias("n_hit"),
     )
 

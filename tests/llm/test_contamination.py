@@ -53,6 +53,17 @@ def test_near_matches_tolerate_inserted_words(spark):
     assert {r.doc_id: (r.n_items, r.n_near) for r in found.collect()} == {1: (0, 1), 2: (1, 1), 3: (0, 0), 4: (0, 0)}
 
 
+def test_items_without_an_id_are_searched(spark):
+    passage, other = (" ".join(f"{c}{k}" for k in range(12)) for c in "rs")
+    items = spark.createDataFrame([(None, passage), (None, other), (1, passage)], "item_id long, text string")
+    docs = documents(spark, [(1, f"a {passage}"), (2, f"{other} b"), (3, "clean"), (4, other.replace("s6", "s6 um"))])
+    found = contamination.find_contamination(docs, items).collect()
+    assert {r.doc_id: (r.n_hit, r.n_items, r["items"], r.n_near) for r in found} == {
+        1: (12, 2, ["1", None], 2), 2: (12, 1, [None], 1), 3: (0, 0, [], 0), 4: (0, 0, [], 1),
+    }
+    assert sorted(r.doc_id for r in contamination.drop_contaminated(docs, items).collect()) == [3, 4]
+
+
 def test_dropping_keeps_columns_and_clean_rows(spark):
     item = " ".join(f"r{k}" for k in range(12))
     docs = documents(spark, [(1, "clean"), (2, f"a {item}"), (None, item), (None, "clean too"), (3, None)])
