@@ -16,7 +16,8 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Every run of ``window`` consecutive lines is looked up over the whole
     corpus. Its first occurrence, by ``doc_id`` and then position, stays; the
     lines that any later occurrence covers go, so longer repeated passages go
-    as a whole. A removed line always survives at an earlier place.
+    as a whole. A text of fewer lines is one run, which only an equal text repeats.
+    A removed line always survives at an earlier place.
 
     Returns the input's columns with ``text`` shortened, and ``removed_lines``
     (long) in place of any column of that name. Texts without a repeated passage come back
@@ -64,8 +65,8 @@ def later_occurrences(rows: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _windows(lines: Column, window: int) -> Column:
-    """Start and hashes of each run of lines that is not blank throughout."""
-    starts = F.when(F.size(lines) >= window, F.sequence(F.lit(0), F.size(lines) - window)).otherwise(F.array().cast("array<int>"))
+    """Start and hashes of each run of lines that is not blank throughout; a shorter text is one run."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - window, F.lit(0)))
 
     def hashed(start: Column) -> Column:
         run = F.slice(lines, start + 1, window)

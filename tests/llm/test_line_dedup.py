@@ -13,10 +13,10 @@ def _brute(texts, window=3):
     order = sorted(texts, key=lambda x: (x[0] is not None, x[0] or 0))
     for i, t in order:
         lines = (t or "").split("\n")
-        for k in range(len(lines) - window + 1):
+        for k in range(max(len(lines) - window, 0) + 1):
             run = tuple(lines[k : k + window])
             if any(line.strip(" ") for line in run) and first.setdefault(run, (i, k)) != (i, k):
-                covered.setdefault(i, set()).update(range(k, k + window))
+                covered.setdefault(i, set()).update(range(k, min(k + window, len(lines))))
     return [
         (i, t if i not in covered else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in covered[i]), len(covered.get(i, ())))
         for i, t in texts
@@ -40,5 +40,11 @@ def test_long_passage_goes_whole_and_clean_texts_stay(spark):
     assert got == {1: passage, 2: "own\nlast", 3: "x\ny\nz", 4: "\n\n\n\n", 5: "\n\n\n\n"}
 
 
+def test_copies_of_short_texts_go(spark):
+    docs = documents(spark, [(1, "one line"), (2, "one line"), (3, "a\nb"), (4, "a\nb"), (5, "a\nb\nc"), (6, "a"), (7, ""), (8, "")])
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: ("one line", 0), 2: ("", 1), 3: ("a\nb", 0), 4: ("", 2), 5: ("a\nb\nc", 0), 6: ("a", 0), 7: ("", 0), 8: ("", 0)}
+
+
 def test_no_rows(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, [(1, "x")]).limit(0)).count() == 0
