@@ -25,16 +25,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     Returns one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside
     any match), ``n_items`` and ``items`` (matching ids, sorted as strings),
     ``contaminated``, and ``n_near``, the number of items that match or of which
-    three rare words stand in the document as far apart as in the item, give or
-    take ``slack`` words. ``version``, a hash of the text, tells rows of one
+    three different rare words stand in the document as far apart as in the item,
+    give or take ``slack`` words; two are enough if the documents have no more of
+    the item's words. ``version``, a hash of the text, tells rows of one
     ``doc_id`` apart.
     Items without an id are searched too and count as one item, null, listed last.
     Null and empty texts have no words. Rows alike in ``doc_id`` and text get
     equal results; other columns are ignored.
 
     The documents' tokens are stored once, by position. Counts of the items'
-    words over all documents pick the two rarest words of every run, and only
-    their postings are fetched. Positions less the word's place in the item
+    words over all documents pick the two rarest words of every run and the three
+    rarest of every item, and only their postings are fetched. Positions less the word's place in the item
     agree for words of one match, so a run can only lie where two such lists
     meet. Those places are then compared word by word.
     """
@@ -69,7 +70,10 @@ def _postings(index: DataFrame) -> DataFrame:
 
 
 def _anchors(index: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The words to look up: ``term`` at ``place`` of an item, the two rarest of each run."""
+    """The words to look up: ``term`` at ``place`` of an item, the rarest of each run and of the item.
+
+    ``needed`` of an item's different words must stand together to be near it.
+    """
     words = runs.select("item", "edition", F.size("words").alias("size"), F.posexplode("words").alias("place", "word")).select(
         "item", "edition", "size", "place", F.hash("word").alias("term")
     )
@@ -85,29 +89,50 @@ def _anchors(index: DataFrame, runs: DataFrame, window: int) -> DataFrame:
         return F.when(F.exists(run, lambda w: w.isNull()), F.slice(run, 1, 0)).otherwise(F.slice(F.array_sort(run), 1, 2))
 
     chosen = F.flatten(F.transform(F.sequence(F.lit(0), F.col("size") - length), rarest))
-    return ranked.select("item", "edition", "size", F.explode(F.array_distinct(chosen)).alias("w")).select(
-        "item", "edition", "size", "w.place", "w.term"
-    )
+    known = F.map_values("at")
+    terms = F.array_distinct(F.transform(F.array_sort(known), lambda w: w["term"]))
+    of_item = F.flatten(F.transform(F.slice(terms, 1, 3), lambda t: F.filter(known, lambda w: w["term"] == t)))
+    return ranked.select(
+        "item", "edition", "size", F.when(F.size(terms) < 3, 2).otherwise(3).alias("needed"),
+        F.explode(F.array_distinct(F.concat(chosen, of_item))).alias("w"),
+    ).select("item", "edition", "size", "needed", "w.place", "w.term")
 
 
 def _places(index: DataFrame, anchors: DataFrame, slack: int) -> DataFrame:
     """Where an item may lie in a document: ``shifts``, and whether it is ``near``."""
-    hits = _postings(index).join(if_small(anchors), "term").groupBy("doc_id", "version", "item", "edition", "size").agg(
-        F.array_sort(F.collect_set(F.struct((F.col("at") - F.col("place")).alias("shift"), "place"))).alias("hits")
+    hits = _postings(index).join(if_small(anchors), "term").groupBy("doc_id", "version", "item", "edition", "size", "needed").agg(
+        F.array_sort(F.collect_set(F.struct((F.col("at") - F.col("place")).alias("shift"), "place", "term"))).alias("hits")
     )
-    after = [F.slice("hits", F.lit(1 + k), F.greatest(F.size("hits") - 2, F.lit(0))) for k in range(3)]
     next_to = F.slice("hits", F.lit(2), F.greatest(F.size("hits") - 1, F.lit(0)))
     met = F.filter(F.zip_with("hits", next_to, lambda a, b: F.when(a["shift"] == b["shift"], a["shift"])), lambda s: s.isNotNull())
-    triples = F.zip_with(F.zip_with(after[0], after[1], lambda a, b: F.struct(a.alias("a"), b.alias("b"))), after[2], lambda ab, c: (
-        (c["shift"] - ab["a"]["shift"] <= slack) & (F.size(F.array_distinct(F.array(ab["a"]["place"], ab["b"]["place"], c["place"]))) == 3)
-    ))
     return hits.select(
         "doc_id", "version", "item", "edition",
         F.array_distinct(F.when(F.col("size") == 1, F.col("hits.shift")).otherwise(met)).alias("shifts"),
-        F.exists(triples, lambda together: together).alias("near"),
+        _together(F.col("hits"), F.col("needed"), slack).alias("near"),
     ).where("near or size(shifts) > 0")
 
 
+def _together(hits: Column, needed: Column, slack: int) -> Column:
+    """Whether ``needed`` (2 or 3) different words have shifts within ``slack``.
+
+    Going through the hits by shift, the last one and the last of another word
+    are all that a new word has to be compared with.
+    """
+    none = F.lit(None).cast("int")
+
+    def step(seen: Column, hit: Column) -> Column:
+        again = hit["term"].eqNullSafe(seen["term"])
+        third = ~again & ~hit["term"].eqNullSafe(seen["other"])
+        close = F.when(needed == 2, ~again & (hit["shift"] - seen["shift"] <= slack)).otherwise(third & (hit["shift"] - seen["other_shift"] <= slack))
+        return F.struct(
+            hit["term"].alias("term"), hit["shift"].alias("shift"), F.when(again, seen["other"]).otherwise(seen["term"]).alias("other"),
+            F.when(again, seen["other_shift"]).otherwise(seen["shift"]).alias("other_shift"), (seen["near"] | F.coalesce(close, F.lit(False))).alias("near"),
+        )
+
+    start = F.struct(none.alias("term"), none.alias("shift"), none.alias("other"), none.alias("other_shift"), F.lit(False).alias("near"))
+    return F.aggregate(hits, start, step, lambda seen: seen["near"])
+
+
 def _matches(rows: DataFrame, places: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """Compare items and documents word by word at the places found."""
     texts_of = runs.select(F.col("item").alias("of_item"), F.col("edition").alias("of_edition"), "words")

@@ -53,6 +53,17 @@ def test_near_matches_tolerate_inserted_words(spark):
     assert {r.doc_id: (r.n_items, r.n_near) for r in found.collect()} == {1: (0, 1), 2: (1, 1), 3: (0, 0), 4: (0, 0)}
 
 
+def test_near_matches_of_short_items_and_unseen_words(spark):
+    items = [(1, "a1 a2 a3 a4 a5"), (2, " ".join(f"b{k} unseen{k}" for k in range(12))), (3, "c1 unseen c2"), (4, "d d d d1 d2"),
+             (5, " ".join(f"e{k}" if k in (8, 9) else f"f{k}" for k in range(18)))]
+    texts = [(1, "a1 a2 um a3 a4 a5"), (2, " ".join(f"b{k} other" for k in range(12))), (3, "c1 c2"), (4, "d"), (5, "a1 a2"), (6, "d1 d2 c1"),
+             (7, " ".join(f"e{k}" if k in (8, 9) else f"f{k}" + " um" * (k % 6 == 5) for k in range(18))), (8, "f0 " * 9 + "f1 " * 9 + "f2 " * 9)]
+    found = contamination.find_contamination(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: (r.n_items, r.n_near) for r in found.collect()} == {
+        1: (0, 1), 2: (0, 1), 3: (0, 1), 4: (0, 0), 5: (0, 0), 6: (0, 0), 7: (0, 1), 8: (0, 0),
+    }
+
+
 def test_items_without_an_id_are_searched(spark):
     passage, other = (" ".join(f"{c}{k}" for k in range(12)) for c in "rs")
     items = spark.createDataFrame([(None, passage), (None, other), (1, passage)], "item_id long, text string")
