@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact_dedup, line_dedup, main_text, personal_data, pieces, quality, sharding, simhash
+from . import contamination, exact_dedup, line_dedup, main_text, personal_data, pieces, quality, sharding, simhash, toxicity, vector_codes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +63,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality, as learned from the labels."""
     docs = _table(spark, folder, "documents")
     return quality.score(docs, quality.fit(docs, _table(spark, folder, "labels")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity, as learned from the labels, and mark its toxic passages."""
+    docs = _table(spark, folder, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, _table(spark, folder, "labels")))
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress all embeddings to 16 bytes each; the codebooks' digest tells runs apart."""
+    codes, books = vector_codes.compress(_table(spark, folder, "embeddings"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return vector_codes.with_label_error(codes).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
