@@ -1,28 +1,32 @@
-"""Per-account daily running total: the context the daily-limit rule reads.
-
-For each row: the sum of positive amounts of the same account and UTC day, up
-to and including the row, in a given order. Rows count whatever their
-currency, type or later verdict. A row without a timestamp gets only its own
-amount.
-
-The sum is computed in two levels so that no (account, day) group has to fit
-in one task. Rows are cut into time slices of ``slice_seconds`` within their
-day; a window computes the running sum inside each slice, an aggregate gives
-each slice's total, a second window over those (at most one row per slice)
-turns them into the offset of everything before the slice, and an equi-join
-adds the offset back. A settlement account that carries a third of all rows
-is therefore spread over many tasks. Only rows with exactly equal timestamps
-always share a slice.
+"""Running sums within groups of any size, and the per-account day total built on them.
+
+A window per group would put a settlement account's day, perhaps a large share
+of all rows, into one task. Busy groups are therefore cut into slices:
+
+1. A fixed share of the rows, chosen by a hash of their place in the order, is
+   gathered by group. Groups with many of them are busy, and every so many of
+   their chosen rows is a cut. The cuts are few and broadcast.
+2. A window computes the running sum within each group and slice: the only
+   shuffle of whole rows.
+3. One aggregate of the busy groups' rows gives the sum of each slice, and a window
+   over those the sum before it, which is added to the slice's rows. This table
+   has at most ``BUSY_GROUPS`` x ``SLICES`` rows; without busy groups it is empty.
+
+A group beyond the ``BUSY_GROUPS`` busiest stays whole: it has less than that
+fraction of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLICE_SECONDS = 60
+SLICE_ROWS = 1_000_000
+BUSY_GROUPS = 2000
+SLICES = 200
+CHOSEN = 8  # rows gathered for each slice
 
 
 def contribution(amount: Column) -> Column:
@@ -30,6 +34,45 @@ def contribution(amount: Column) -> Column:
     return F.when(amount.isNotNull() & ~F.isnan(amount) & (amount > 0), amount).otherwise(F.lit(0.0))
 
 
+def with_running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str], sums: Mapping[str, str],
+                      slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add, for each ``out: value`` of ``sums``, the sum of ``value`` up to and with each row of its group.
+
+    Nulls are one group and come first in ``order``. ``df`` is read three times,
+    twice for a few columns, so an expensive one should be checkpointed. Rows
+    equal in ``order`` share a slice.
+    """
+    place = F.struct(*order)
+    chosen = F.pmod(F.xxhash64(*order), F.lit(max(1, slice_rows // CHOSEN))) == 0
+    step = F.greatest(F.lit(CHOSEN), F.ceil(F.size("_s_seen") / SLICES))
+    cuts = (
+        df.where(chosen).groupBy(*group).agg(F.collect_list(place).alias("_s_seen"))
+        .where(F.size("_s_seen") >= 2 * CHOSEN).orderBy(F.desc(F.size("_s_seen")), *group).limit(BUSY_GROUPS)
+        .select(*[F.col(g).alias(f"_s_{i}") for i, g in enumerate(group)],
+                F.filter(F.array_sort("_s_seen"), lambda _, i: (i > 0) & (i % step == 0)).alias("_s_cuts"))
+    )
+    same = F.lit(True)
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(F.col(f"_s_{i}"))
+    mine = [f"_s_{i}" for i in range(len(group))]
+    slice_of = F.size(F.filter("_s_cuts", lambda cut: cut <= place))
+
+    busy = df.join(F.broadcast(cuts), same).groupBy(*mine, slice_of.alias("_s_of")).agg(
+        *[F.sum(value).alias(f"_s_sum_{out}") for out, value in sums.items()]
+    )
+    earlier = Window.partitionBy(*mine).orderBy("_s_of").rowsBetween(Window.unboundedPreceding, -1)
+    before = busy.select(*mine, "_s_of", *[F.sum(f"_s_sum_{out}").over(earlier).alias(f"_s_before_{out}") for out in sums])
+
+    sliced = df.join(F.broadcast(cuts), same, "left").withColumn(
+        "_s_slice", F.when(F.col("_s_cuts").isNull(), F.lit(0)).otherwise(slice_of)
+    ).drop("_s_cuts", *mine)
+    upto = Window.partitionBy(*group, "_s_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = sliced.withColumns({f"_s_within_{out}": F.sum(value).over(upto) for out, value in sums.items()})
+    joined = within.join(F.broadcast(before), same & (F.col("_s_slice") == F.col("_s_of")), "left")
+    totals = {out: F.col(f"_s_within_{out}") + F.coalesce(F.col(f"_s_before_{out}"), F.lit(0)) for out in sums}
+    return joined.withColumns(totals).drop("_s_slice", "_s_of", *mine, *[f"_s_{part}_{out}" for part in ("within", "before") for out in sums])
+
+
 def with_daily_running_total(
     df: DataFrame,
     account: str,
@@ -37,60 +80,23 @@ def with_daily_running_total(
     amount: str,
     order: Sequence[str],
     out: str = "daily_accumulated_usd",
-    day_out: str | None = None,
-    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add column ``out`` holding the running day total of each row.
+    """Add ``out``: the positive amounts of the same account and UTC day up to and with each row.
 
     ``account`` is the raw grouping key (null is one group), ``ts`` a timestamp
     column whose UTC date is the day, ``amount`` a double column, and
-    ``order`` the columns that break timestamp ties, in priority order.
+    ``order`` the columns that break timestamp ties, in priority order. Rows
+    count whatever their currency, type or later verdict. A row without a
+    timestamp gets only its own amount.
     """
-    if slice_seconds <= 0:
-        raise ValueError("slice_seconds must be positive")
     t = F.col(ts).cast("timestamp")
-    own = contribution(F.col(amount))
-    micros = slice_seconds * 1_000_000
-    keyed = df.withColumns(
-        {
-            "_g_account": F.coalesce(F.col(account), F.lit("")),
-            "_g_null": F.col(account).isNull(),
-            "_g_day": F.coalesce(F.to_date(t), F.lit("1970-01-01").cast("date")),
-            # Rows without a timestamp need no window; spread them by a hash.
-            # The key is provably non-null, so the join below infers no filter
-            # that would copy the timestamp's derivation under the projection.
-            "_g_slice": F.coalesce(
-                F.when(t.isNull(), F.xxhash64(*order)).otherwise(F.floor(F.unix_micros(t) / F.lit(micros))),
-                F.lit(0).cast("long"),
-            ),
-            "_l_own": own,
-            "_l_part": F.when(t.isNull(), F.lit(0.0)).otherwise(own),
-        }
+    keyed = df.withColumns({
+        "_g_day": F.to_date(t), "_g_own": contribution(F.col(amount)),
+        # Rows without a timestamp belong to no day; a hash spreads them over the tasks.
+        "_g_spread": F.when(t.isNull(), F.xxhash64(*order)).otherwise(F.lit(0).cast("long")),
+    })
+    summed = with_running_sums(keyed, [account, "_g_day", "_g_spread"], [ts, *order], {"_g_total": "_g_own"}, slice_rows)
+    return summed.withColumn(out, F.when(t.isNull(), F.col("_g_own")).otherwise(F.col("_g_total"))).drop(
+        "_g_day", "_g_own", "_g_spread", "_g_total"
     )
-    slice_keys = ["_g_account", "_g_null", "_g_day", "_g_slice"]
-    day_keys = ["_g_account", "_g_null", "_g_day"]
-
-    in_slice = (
-        Window.partitionBy(*slice_keys)
-        .orderBy(t, *[F.col(c) for c in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = keyed.withColumn("_l_local", F.sum("_l_part").over(in_slice))
-
-    before_slice = Window.partitionBy(*day_keys).orderBy("_g_slice").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = (
-        keyed.groupBy(*slice_keys)
-        .agg(F.sum("_l_part").alias("_l_slice_sum"))
-        .withColumn("_l_offset", F.coalesce(F.sum("_l_slice_sum").over(before_slice), F.lit(0.0)))
-        .drop("_l_slice_sum")
-    )
-    joined = local.join(offsets, on=slice_keys, how="inner")
-    result = joined.withColumn(
-        out, F.when(t.isNull(), F.col("_l_own")).otherwise(F.col("_l_offset") + F.col("_l_local"))
-    )
-    if day_out:
-        result = result.withColumn(day_out, F.to_date(F.col(ts).cast("timestamp")))
-    return result.drop(*slice_keys, "_l_own", "_l_part", "_l_local", "_l_offset")
-

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import chain
 from ..operators import fields as fd
 from ..operators.rules import FACTORIES, RULE_IDS, Rule, RuleConfigError, build_rules, merge_config, schema_checks
-from ..operators.running_total import DEFAULT_SLICE_SECONDS, with_daily_running_total
+from ..operators.running_total import SLICE_ROWS, with_daily_running_total
 
 log = logging.getLogger("ledgercheck")
 
@@ -44,23 +44,23 @@ def with_day_total(
     df: DataFrame,
     order: Sequence[str] = LANDED_ORDER,
     account: str = "account_id",
-    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    slice_rows: int = SLICE_ROWS,
     ts: str = fd.PREFIX + "timestamp",
     amount: str = fd.PREFIX + "amount",
 ) -> DataFrame:
     """Add ``_v_total``: the running day total of the raw account, in ``order``."""
     return with_daily_running_total(
-        df, account=account, ts=ts, amount=amount, order=order, out=fd.TOTAL, slice_seconds=slice_seconds,
+        df, account=account, ts=ts, amount=amount, order=order, out=fd.TOTAL, slice_rows=slice_rows,
     )
 
 
-def with_landed_total(transactions: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def with_landed_total(transactions: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Day totals straight from a typed landed table, before any other column is derived.
 
     The shuffle then carries only the landed columns, and typing and rules run
     after it, spread over its partitions.
     """
-    return with_day_total(transactions, slice_seconds=slice_seconds, ts="timestamp", amount="amount")
+    return with_day_total(transactions, slice_rows=slice_rows, ts="timestamp", amount="amount")
 
 
 def without_total(df: DataFrame, supplied: Column | None = None) -> DataFrame:

@@ -28,19 +28,27 @@ _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_TEXT})*+)({_NUMBER})'
 
 
-def body_checks(body: Column) -> dict[str, Column]:
-    """``corrupt`` flag and dead-letter ``reason`` for a message body."""
-    stripped = strip(body)
-    elements = F.from_json(F.concat(F.lit("["), stripped, F.lit("]")), "array<string>", _OPTIONS)
-    member = F.from_json(
-        F.concat(F.lit('{"d":'), stripped, F.lit("}")), "d string, bad string", {**_OPTIONS, "columnNameOfCorruptRecord": "bad"}
-    )
+def _with_parsed(messages: DataFrame) -> DataFrame:
+    """Parsed forms of a body, as columns: every field read from them shares one parse."""
+    text = F.col("_j_text")
+    member_options = {**_OPTIONS, "columnNameOfCorruptRecord": "bad"}
+    return messages.withColumn("_j_text", strip(F.col("body"))).withColumns({
+        "_j_elements": F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _OPTIONS),
+        "_j_member": F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "d string, bad string", member_options),
+        "_j_nested": F.from_json(text, _SCHEMA, _OPTIONS),
+        "_j_fields": F.from_json(F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"'), _SCHEMA, _OPTIONS),
+    })
+
+
+def _body_checks() -> dict[str, Column]:
+    """``corrupt`` flag and dead-letter ``reason`` of a parsed body."""
+    text = F.col("_j_text")
     # Besides NaN the parser takes tokens for infinity, which no valid document has outside texts.
-    infinite = stripped.rlike("INF|Infinity") & F.regexp_replace(stripped, _TEXT, "").rlike("INF|Infinity")
-    one = (F.coalesce(F.size(elements), F.lit(-1)) == 1) & member["bad"].isNull() & ~infinite
-    is_object = stripped.startswith("{") & one
+    infinite = text.rlike("INF|Infinity") & F.regexp_replace(text, _TEXT, "").rlike("INF|Infinity")
+    one = (F.coalesce(F.size("_j_elements"), F.lit(-1)) == 1) & F.col("_j_member.bad").isNull() & ~infinite
+    is_object = text.startswith("{") & one
     reason = (
-        F.when(stripped == "", F.lit("empty"))
+        F.when(text == "", F.lit("empty"))
         .when(is_object, F.lit(None).cast("string"))
         .when(one, F.lit("not_object"))
         .otherwise(F.lit("not_json"))
@@ -48,31 +56,21 @@ def body_checks(body: Column) -> dict[str, Column]:
     return {"corrupt": ~is_object, "reason": reason}
 
 
-def decoded_fields(body: Column, corrupt: Column) -> list[Column]:
-    """The twelve raw text fields of an accepted body; null for corrupt ones."""
-    stripped = strip(body)
-    nested = F.from_json(stripped, _SCHEMA, _OPTIONS)
-    doc = F.from_json(F.regexp_replace(stripped, _UP_TO_NUMBER, '$1"$2"'), _SCHEMA, _OPTIONS)
-    out = []
-    for f in FIELDS:
-        value = F.when(nested[f].rlike(r"^[\[{]"), nested[f]).otherwise(doc[f])
-        # The token NaN comes back from the string conversion in quotes.
-        value = F.when(value == '"NaN"', F.lit("NaN")).otherwise(value)
-        out.append(F.when(~corrupt, value).alias(f))
-    return out
+def _decoded(name: str) -> Column:
+    """The raw text of a field of an accepted body; null for corrupt ones."""
+    nested = F.col(f"_j_nested.{name}")
+    value = F.when(nested.rlike(r"^[\[{]"), nested).otherwise(F.col(f"_j_fields.{name}"))
+    # The token NaN comes back from the string conversion in quotes.
+    value = F.when(value == '"NaN"', F.lit("NaN")).otherwise(value)
+    return F.when(~F.col("corrupt"), value).alias(name)
 
 
 def ingest_json(messages: DataFrame) -> DataFrame:
     """msg_id, received_at, supplied total, corrupt flag and the twelve raw fields."""
-    checks = body_checks(F.col("body"))
-    flagged = messages.withColumn("corrupt", checks["corrupt"])
-    return flagged.select(
-        "msg_id", "received_at", "daily_accumulated_usd", "corrupt",
-        *decoded_fields(F.col("body"), F.col("corrupt")),
-    )
+    flagged = _with_parsed(messages).withColumn("corrupt", _body_checks()["corrupt"])
+    return flagged.select("msg_id", "received_at", "daily_accumulated_usd", "corrupt", *map(_decoded, FIELDS))
 
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages that are not one JSON object, with the reason; works on streams."""
-    checks = body_checks(F.col("body"))
-    return messages.withColumns(checks).where("corrupt").select("msg_id", "received_at", "reason", "body")
+    return _with_parsed(messages).withColumns(_body_checks()).where("corrupt").select("msg_id", "received_at", "reason", "body")

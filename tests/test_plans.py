@@ -17,9 +17,11 @@ def test_batch_plan_stays_in_the_jvm_with_one_row_shuffle(spark):
     text = plan(val.validate_batch(tx))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    # The full rows are shuffled once by (account, day, slice); the offsets
-    # side shuffles only the narrow per-slice sums.
-    assert text.count("Exchange hashpartitioning") <= 4
+    # Whole rows are read and shuffled once, by (account, day, slice). The other
+    # reads take the columns that find busy groups and sum up their slices.
+    reads = [line for line in text.split("\n") if "ReadSchema" in line]
+    assert sum("memo" in line for line in reads) == 1
+    assert text.count("Exchange hashpartitioning") <= 5
 
 
 def test_single_rule_reads_only_its_columns(spark):

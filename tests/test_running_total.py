@@ -1,4 +1,4 @@
-"""The two-level daily running total against a sequential computation."""
+"""The sliced daily running total against a sequential computation."""
 
 from __future__ import annotations
 
@@ -50,12 +50,27 @@ def test_matches_sequential_with_small_slices(spark):
     df = spark.createDataFrame([(r["seq"], r["acct"], r["ts"], r["amt"]) for r in rows],
                                "seq bigint, acct string, ts timestamp, amt double")
     want = sequential(rows)
-    for slice_seconds in (7, 600, 86400):
+    for slice_rows in (8, 100, 1_000_000):  # the first two force busy groups apart
         got = with_daily_running_total(df.repartition(5), "acct", "ts", "amt", ["seq"],
-                                       slice_seconds=slice_seconds).collect()
+                                       slice_rows=slice_rows).collect()
         assert len(got) == len(rows)
         for r in got:
-            assert abs(r.daily_accumulated_usd - want[r.seq]) < 1e-6 * max(1.0, want[r.seq]), (slice_seconds, r)
+            assert abs(r.daily_accumulated_usd - want[r.seq]) < 1e-6 * max(1.0, want[r.seq]), (slice_rows, r)
+
+
+def test_only_busy_groups_are_cut_and_evenly(spark):
+    start = datetime(2026, 2, 2, tzinfo=timezone.utc)
+    rows = [(k, "hot" if k % 4 else f"a{k % 400}", start, 1.0) for k in range(8000)]  # all at one instant
+    df = spark.createDataFrame(rows, "seq bigint, acct string, ts timestamp, amt double")
+    totals = with_daily_running_total(df, "acct", "ts", "amt", ["seq"], slice_rows=400)
+    got = sorted((r.acct, r.seq, r.daily_accumulated_usd) for r in totals.collect())
+    seen = {}
+    for acct, _, total in got:
+        seen[acct] = seen.get(acct, 0) + 1
+        assert total == seen[acct]
+    # Windows run by account, day and slice: no partition key holds more than a fraction of the hot account.
+    tasks = totals.withColumn("task", F.spark_partition_id()).where("acct = 'hot'").groupBy("task").count().collect()
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 4000
 
 
 def test_equal_timestamps_keep_input_order(spark):
