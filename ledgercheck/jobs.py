@@ -20,7 +20,7 @@ from .plans import validation as val
 from .session import checkpoint_folder, run_folder, use_utc
 from .sources import csv_lines, json_messages, results
 from .sources.tables import table
-from .streaming import online
+from .streaming import alerts, day_totals, online
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,12 @@ def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results table a report reads: the landed transactions, validated now."""
-    return validate_batch(spark, data_dir)
+    """What a report reads: the landed transactions, validated as far as the report needs.
+
+    Without the count, a report's filter on the status would be pushed into the
+    rules, and their whole expressions repeated in it.
+    """
+    return validate_batch_lazy(spark, data_dir).observe("validated", F.count(F.lit(1)).alias("rows"))
 
 
 # -- batch validation ---------------------------------------------------------
@@ -130,7 +134,7 @@ def validate_python_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [*build_rules(), rule]
     df = val.validated(_tx(spark, data_dir), rules=rules)
     reached = F.col("rules_evaluated") == len(rules)
-    return df.select(*val.ROW_REF, *val.SHORT_VERDICT, (raised(rule) & reached).alias("py_error"))
+    return df.select(*val.ROW_REF, *val.SHORT_VERDICT, F.coalesce(raised(rule) & reached, F.lit(False)).alias("py_error"))
 
 
 def verdict_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +252,15 @@ def review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.batch_summary(_results(spark, data_dir))
+    """Summarise a validation run, which also logs its summary."""
+    return reports.batch_summary(validate_batch(spark, data_dir))
 
 
 def review_bursts_any_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.review_bursts_any_window(_results(spark, data_dir))
+    checkpoint_folder(spark)
+    reviews = _results(spark, data_dir).where("validation_status = 'REVIEW'")
+    # The report reads them four times.
+    return reports.review_bursts_any_window(reviews.select("account_id", "timestamp", "validation_status").checkpoint())
 
 
 def account_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,11 +433,26 @@ def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the online stream with day totals kept in streaming state."""
+    """Validate the online stream with day totals that it keeps itself."""
     folder, cp = _stream_folders(spark, "stream_daily_limit")
-    sink = f"{folder}/verdicts"
-    online.run_to_end(lambda: online.append_to(online.daily_limit_stream(_messages(spark, data_dir)), sink, cp))
-    return spark.read.parquet(sink)
+    online.run_to_end(lambda: day_totals.keep_daily_limit(_messages(spark, data_dir), folder, cp))
+    return day_totals.verdicts(spark, folder)
+
+
+def stream_cross_channel_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the online stream with day totals that count core records landed by then."""
+    folder, cp = _stream_folders(spark, "stream_cross_channel_limit")
+    online.run_to_end(lambda: day_totals.keep_cross_channel_limit(
+        _messages(spark, data_dir), lambda: _tx(spark, data_dir), folder, cp))
+    return day_totals.verdicts(spark, folder)
+
+
+def stream_trailing_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert on each message that gives its account more than three reviews in 24 hours."""
+    folder, cp = _stream_folders(spark, "stream_trailing_review_alerts")
+    found = alerts.trailing_review_alerts(online.verdict_stream(_messages(spark, data_dir)))
+    online.run_to_end(lambda: online.append_to(found, f"{folder}/alerts", cp))
+    return spark.read.schema(found.schema).parquet(f"{folder}/alerts")
 
 
 def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,11 +464,12 @@ def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = _run_verdict_stream(spark, data_dir, "stream_review_alerts")
     folder, cp = _stream_folders(spark, "stream_review_alerts_counts")
     verdicts = spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink)
-    alerts = online.review_alert_counts(verdicts).where("reviews > 3")
-    online.run_to_end(lambda: online.append_to(alerts, f"{folder}/closed", f"{cp}/closed"))
-    online.run_to_end(lambda: online.upsert_batches(online.review_alert_counts(verdicts), f"{folder}/counts", f"{cp}/open"))
-    closed = spark.read.schema(alerts.schema).parquet(f"{folder}/closed")
-    current = online.latest_rows(spark, f"{folder}/counts", ["window_start", "window_end", "account_id"])
+    keys = ["window_start", "window_end", "account_id"]
+    ended = online.review_alert_counts(verdicts).where("reviews > 3")
+    online.run_to_end(lambda: online.append_to(ended, f"{folder}/closed", f"{cp}/closed"))
+    online.run_to_end(lambda: online.upsert_batches(online.review_alert_counts(verdicts), f"{folder}/counts", f"{cp}/open", keys))
+    closed = spark.read.schema(ended.schema).parquet(f"{folder}/closed")
+    current = online.latest_rows(spark, f"{folder}/counts", keys)
     return online.with_open_alerts(closed, current.where("reviews > 3"))
 
 
@@ -453,7 +477,7 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live status counts per event hour, kept in a result table."""
     folder, cp = _stream_folders(spark, "stream_status_counts")
     verdicts = online.verdict_stream(_messages(spark, data_dir))
-    online.run_to_end(lambda: online.upsert_batches(online.status_counts(verdicts), f"{folder}/counts", cp))
+    online.run_to_end(lambda: online.upsert_batches(online.status_counts(verdicts), f"{folder}/counts", cp, ["hour_start"]))
     return online.latest_rows(spark, f"{folder}/counts", ["hour_start"])
 
 
@@ -461,7 +485,7 @@ def stream_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running violations per rule over the online stream."""
     folder, cp = _stream_folders(spark, "stream_rule_counts")
     verdicts = online.verdict_stream(_messages(spark, data_dir))
-    online.run_to_end(lambda: online.upsert_batches(online.rule_counts(verdicts), f"{folder}/counts", cp))
+    online.run_to_end(lambda: online.upsert_batches(online.rule_counts(verdicts), f"{folder}/counts", cp, ["_key"]))
     return online.rule_counts_long(online.latest_rows(spark, f"{folder}/counts", ["_key"]))
 
 

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .custom import rule_inputs
 from .rules import CRITICA, REJECT, Rule
 
 HIT_PREFIX = "_h_"
@@ -39,13 +38,20 @@ def _hit_name(i: int) -> str:
 
 
 def with_hits(df: DataFrame, rules: Sequence[Rule], prefix: str = HIT_PREFIX) -> DataFrame:
-    """Materialise each rule's condition once, as a non-null boolean."""
-    if not rules:
-        return df
-    extra = rule_inputs(rules)
-    if extra:
-        df = df.withColumns(extra)
-    return df.withColumns({f"{prefix}{i}": F.coalesce(r.condition, F.lit(False)) for i, r in enumerate(rules)})
+    """Materialise each rule's condition once, as a non-null boolean.
+
+    Rules with Python code come after the hits of those before them, for the
+    code is not run where one of them has ended the chain.
+    """
+    hits: dict[str, Column] = {}
+    for i, r in enumerate(rules):
+        if hasattr(r, "code"):
+            slot, evaluate = r.code
+            ended = _any([F.col(f"{prefix}{k}") for k, before in enumerate(rules[:i]) if before.severity == CRITICA])
+            df = (df.withColumns(hits) if hits else df).withColumn(slot, evaluate(~ended))
+            hits = {}
+        hits[f"{prefix}{i}"] = F.coalesce(r.condition, F.lit(False))
+    return df.withColumns(hits) if hits else df
 
 
 def listed_flags(rules: Sequence[Rule], prefix: str = HIT_PREFIX) -> list[Column]:

@@ -4,7 +4,8 @@ A custom rule is a ``Rule`` built from Column expressions; it joins the chain
 like a built-in one and takes part in the short-circuit by its severity.
 
 ``python_rule`` wraps arbitrary Python code that decides per record. The code
-runs in an Arrow-batched pandas UDF; an exception on one record makes that
+runs in an Arrow-batched pandas UDF, for the records that no earlier rule has
+ended the chain of; an exception on one record makes that
 record violate the rule (action REJECT, no field, the error in the message)
 while every other record is judged normally. Built-in rules never use it.
 """
@@ -37,9 +38,13 @@ def column_rule(
 
 def _evaluator(func: Callable[..., bool]):
     @F.pandas_udf(_RESULT)
-    def evaluate(*cols: pd.Series) -> pd.DataFrame:
+    def evaluate(reached: pd.Series, *cols: pd.Series) -> pd.DataFrame:
         fires, errors = [], []
-        for values in zip(*cols):
+        for asked, *values in zip(reached, *cols):
+            if not asked:
+                fires.append(False)
+                errors.append(None)
+                continue
             args = [None if (isinstance(x, float) and x != x) or x is pd.NA else x for x in values]
             try:
                 fires.append(bool(func(*args)))
@@ -80,7 +85,7 @@ def python_rule(
         F.when(raised, F.lit(None).cast("string")).otherwise(F.lit(field)),
         F.when(raised, F.concat(F.lit("Rule code failed: "), result["error"])).otherwise(F.lit(message)),
     )
-    object.__setattr__(rule, "inputs", ((slot, _evaluator(func)(*cols)),))
+    object.__setattr__(rule, "code", (slot, lambda reached: _evaluator(func)(reached, *cols)))
     if action != REJECT:
         object.__setattr__(rule, "reject_when", raised)
     return rule
@@ -89,12 +94,3 @@ def python_rule(
 def raised(rule: Rule) -> Column:
     """True where a python rule's code raised."""
     return F.col(f"_l_py_{rule.rule_id}")["error"].isNotNull()
-
-
-def rule_inputs(rules: Sequence[Rule]) -> dict[str, Column]:
-    """Columns some rules need computed before their conditions."""
-    out: dict[str, Column] = {}
-    for r in rules:
-        for name, col in getattr(r, "inputs", ()):
-            out[name] = col
-    return out

@@ -29,8 +29,10 @@ from ..functions.text import clean_text
 from ..operators import fields as fd
 from ..operators.rules import build_rules
 from ..operators.running_total import contribution
+from ..sources.tables import numbered_folders
 from .validation import ROW_REF, SHORT_VERDICT, validated
 
+DAY_MICROS = 86_400_000_000
 INCREMENT_COLUMNS = (*ROW_REF, "landed_at", "daily_accumulated_usd", *SHORT_VERDICT)
 
 
@@ -40,15 +42,26 @@ def _ts(value: str | datetime) -> datetime:
     return datetime.fromisoformat(value.replace("Z", "+00:00")).astimezone(timezone.utc)
 
 
+PERIODS = 50
+
+
 def within_days_of(seen: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of ``seen`` between the first and the last UTC day of ``new``.
+    """The rows of ``seen`` on the UTC days of ``new``, so that the scan skips files of other days.
 
-    The two days become constants, so the scan skips files of other days.
+    The days become constants, as up to ``PERIODS`` periods. If strays leave more,
+    the periods closest to each other are joined and the scan reads the days between.
     """
-    day = F.date_trunc("day", "timestamp")
-    first, last = new.agg(*(F.coalesce(F.unix_micros(f(day)), F.lit(0)) for f in (F.min, F.max))).first()
-    end = last + 86_400_000_000 - 1
-    return seen.where(F.col("timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(end))))
+    days = sorted(r[0] for r in new.where(F.col("timestamp").isNotNull()).select(
+        F.floor(F.unix_micros("timestamp") / DAY_MICROS)).distinct().collect())
+    gaps = sorted((b - a for a, b in zip(days, days[1:]) if b - a > 1), reverse=True)
+    widest = gaps[PERIODS - 1] if len(gaps) >= PERIODS else 1
+    firsts = [b for a, b in zip([float("-inf"), *days], days) if b - a > widest]
+    lasts = [a for a, b in zip(days, [*days[1:], float("inf")]) if b - a > widest]
+    within = F.lit(False)
+    for first, last in zip(firsts, lasts):
+        within = within | F.col("timestamp").between(
+            F.timestamp_micros(F.lit(first * DAY_MICROS)), F.timestamp_micros(F.lit((last + 1) * DAY_MICROS - 1)))
+    return seen.where(within)
 
 
 def validate_range(transactions: DataFrame, after: str | datetime, upto: str | datetime,
@@ -213,15 +226,4 @@ def upsert_latest(spark: SparkSession, table_folder: str, transactions: DataFram
 
 def current_version(spark: SparkSession, table_folder: str) -> int | None:
     """Highest completed version number of a versioned table, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return max(versions) if versions else None
+    return max(numbered_folders(spark, table_folder, "v"), default=None)

@@ -2,42 +2,34 @@
 
 * ``verdict_stream``: stateless; each message is validated with the caller's
   day total (or its own amount), like the batch of online requests.
-* ``daily_limit_stream``: the stream keeps each account's day totals itself
-  with ``applyInPandasWithState``. State per account holds only its newest
-  three UTC days; a message for an older day is late and counts alone.
 * ``review_alert_counts``: reviews per account in 24-hour windows sliding by
   the hour, over the verdict sink, with a 24-hour watermark.
 * ``status_counts`` / ``rule_counts``: live aggregates.
 * ``corrupt_messages``: the dead-letter stream.
 
 Sinks: verdicts and dead letters are appended to Parquet with a checkpoint,
-so a restarted query emits each message exactly once. Aggregates are written
-per micro-batch into a result table keyed by batch id (a replayed batch
-overwrites its own files); ``latest_rows`` reads the current value per key.
+so a restarted query emits each message exactly once. Aggregates are kept in a
+:mod:`.batch_table`; ``latest_rows`` reads the current value per key. Streams that
+keep day totals are in :mod:`.day_totals`.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import fields as fd
-from ..operators.rules import RULE_IDS, build_rules
-from ..operators.running_total import contribution
-from ..plans.channels import error_verdict, validated_json
-from ..plans.validation import SHORT_VERDICT, with_verdicts
-from ..session import ship_code_with_tasks, use_utc
+from ..operators.rules import RULE_IDS
+from ..plans.channels import validated_json
+from ..plans.validation import SHORT_VERDICT
+from ..session import use_utc
 from ..sources.json_messages import corrupt_messages as _corrupt_messages
-from ..sources.json_messages import ingest_json
+from .batch_table import current_rows, write_changes
 
 MESSAGE_SCHEMA = "msg_id bigint, received_at timestamp, body string, daily_accumulated_usd double"
-KEPT_DAYS = 3
 VERDICT_COLUMNS = ("msg_id", "transaction_id", *SHORT_VERDICT, "verdict")
 
 
@@ -77,11 +69,11 @@ def append_to(df: DataFrame, sink: str, checkpoint: str, available_now: bool = T
     return writer.start(sink)
 
 
-def upsert_batches(df: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's updated aggregate rows under ``table/batch_id=<n>``."""
+def upsert_batches(df: DataFrame, table: str, checkpoint: str, keys: list[str], available_now: bool = True) -> StreamingQuery:
+    """Keep ``table`` up to date with the aggregate rows that each micro-batch changes."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_changes(batch, table, batch_id, keys)
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -90,86 +82,7 @@ def upsert_batches(df: DataFrame, table: str, checkpoint: str, available_now: bo
 
 def latest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Current row per key of a table written by ``upsert_batches``."""
-    df = spark.read.parquet(table)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_l_row"))
-    return best.select(*keys, *[F.col(f"_l_row.{c}").alias(c) for c in values])
-
-
-# ---------------------------------------------------------------------------
-# Day totals kept by the stream
-# ---------------------------------------------------------------------------
-
-_CARRIED = ["msg_id", "received_at", "account_id"] + [fd.PREFIX + f for f in fd.FIELDS] + [
-    fd.RAW_PREFIX + f for f in fd.QUOTED_FIELDS] + ["_l_invalid"]
-_CARRIED_TYPES = {
-    "msg_id": "bigint", "received_at": "timestamp", "account_id": "string", "_l_invalid": "string",
-    **{fd.PREFIX + f: fd.FIELD_TYPES[f] for f in fd.FIELDS},
-    **{fd.RAW_PREFIX + f: "string" for f in fd.QUOTED_FIELDS},
-}
-# Instants travel as microseconds: pandas has none after the year 2262.
-_INSTANTS = [c for c in _CARRIED if _CARRIED_TYPES[c] == "timestamp"]
-_DAY_MICROS = 86_400_000_000
-_STATE_SCHEMA = "totals string"
-_OUT_SCHEMA = ", ".join(f"`{c}` {'bigint' if c in _INSTANTS else _CARRIED_TYPES[c]}" for c in _CARRIED) + \
-    ", `day` int, `daily_accumulated_usd` double, `late` boolean"
-
-
-def _keep_totals(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Running day totals of one account over its messages in arrival order."""
-    totals = {int(d): v for d, v in json.loads(state.get[0]).items()} if state.exists else {}
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "msg_id"], kind="stable")
-    days, sums, lates = [], [], []
-    for micros, amount in zip(pdf[fd.PREFIX + "timestamp"], pdf[fd.PREFIX + "amount"]):
-        own = float(amount) if amount is not None and amount == amount and amount > 0 else 0.0
-        day = int(micros) // _DAY_MICROS
-        late = bool(totals) and day <= max(totals) - KEPT_DAYS
-        if not late:
-            totals[day] = totals.get(day, 0.0) + own
-            totals = {d: v for d, v in totals.items() if d > max(totals) - KEPT_DAYS}
-        days.append(day)
-        sums.append(own if late else totals[day])
-        lates.append(late)
-    state.update((json.dumps(totals),))
-    yield pdf[_CARRIED].assign(day=days, daily_accumulated_usd=sums, late=lates)
-
-
-def daily_limit_stream(messages: DataFrame, config: Mapping | None = None) -> DataFrame:
-    """Verdicts with day totals kept by the stream; caller totals are ignored.
-
-    Only readable messages with a timestamp reach the stateful operator; the
-    rest need no state and are judged directly.
-    """
-    ship_code_with_tasks()
-    rules = build_rules(config)
-    typed = fd.with_text_fields(ingest_json(messages)).withColumn(
-        "_l_invalid", F.array_join(F.col(fd.INVALID), ",")
-    )
-    stateful = typed.where(~F.col("corrupt") & fd.v("timestamp").isNotNull())
-    carried = [F.unix_micros(c).alias(c) if c in _INSTANTS else c for c in _CARRIED]
-    totals = stateful.select(*carried).groupBy("account_id").applyInPandasWithState(
-        _keep_totals, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    totals = totals.withColumns({
-        **{c: F.timestamp_micros(c) for c in _INSTANTS},
-        "day": F.date_from_unix_date("day"),
-        fd.INVALID: F.when(F.col("_l_invalid") == "", F.array().cast("array<string>")).otherwise(
-            F.split("_l_invalid", ",")),
-        fd.TOTAL: F.col("daily_accumulated_usd"),
-        "corrupt": F.lit(False),
-    })
-    stateless = typed.where(F.col("corrupt") | fd.v("timestamp").isNull()).withColumns({
-        "day": F.lit(None).cast("date"),
-        fd.TOTAL: contribution(fd.v("amount")),
-        "late": F.lit(False),
-    })
-    stateless = stateless.withColumn("daily_accumulated_usd", F.when(~F.col("corrupt"), F.col(fd.TOTAL)))
-    cols = [*_CARRIED, fd.INVALID, fd.TOTAL, "corrupt", "day", "daily_accumulated_usd", "late"]
-    both = totals.select(*cols).unionByName(stateless.select(*cols))
-    judged = with_verdicts(both, rules, batch_time())
-    judged = judged.withColumns({k: F.when(F.col("corrupt"), v).otherwise(F.col(k)) for k, v in error_verdict().items()})
-    return judged.select("msg_id", "account_id", "day", "daily_accumulated_usd", "late", "validation_status",
-                         "violated_rules", "rules_evaluated")
+    return current_rows(spark, table, keys)
 
 
 # ---------------------------------------------------------------------------

@@ -40,3 +40,18 @@ def test_time_filters_reach_the_scan(spark):
 def test_context_validation_needs_no_shuffle(spark):
     text = plan(jobs.validate_with_context(spark, data("sf0.001")))
     assert "Exchange" not in text
+
+
+def test_reports_write_nothing_and_read_only_what_they_need(spark, tmp_path):
+    spark.conf.set("spark.ledgercheck.output.dir", str(tmp_path))
+    try:
+        for report in (jobs.top_rejected_accounts, jobs.rule_violation_counts, jobs.account_risk_profile, jobs.fraud_rate_by_status):
+            scans = [line for line in plan(report(spark, data("sf0.001"))).split("\n") if "FileScan" in line]
+            assert scans and not any("memo" in line for line in scans), report.__name__
+        assert not list(tmp_path.iterdir())
+    finally:
+        spark.conf.unset("spark.ledgercheck.output.dir")
+
+
+def test_json_bodies_are_parsed_once_for_all_fields(spark):
+    assert plan(jobs.validate_json_messages(spark, data("sf0.001"))).count("from_json") <= 4

@@ -128,6 +128,19 @@ def test_python_rule_failure_rejects_only_its_row(spark):
     assert got[2].validation_status == "APPROVED" and got[2].rules_evaluated == 9
 
 
+def test_python_code_does_not_run_where_the_chain_has_ended(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(currency):
+        calls.add(1)
+        return True
+
+    rule = python_rule("PY-001", "BAJA", counted, [fd.v("currency")], action=REVIEW)
+    got = judge(spark, [({"amount": "0"}, None), ({"currency": "BTC"}, None), ({}, None), ({"country_code": "SY"}, None)], rules=[*build_rules(), rule])
+    assert [got[k].violated_rules for k in range(4)] == ["RG-001", "RG-004", "PY-001", "RG-005|PY-001"]
+    assert calls.value == 2
+
+
 def test_timestamp_offsets_move_the_day(spark):
     df = judge(spark, [({"timestamp": "2025-01-10T23:30:00-04:00", "amount": "6000"}, None)])
     assert df[0].alone["RG-007"].fires
