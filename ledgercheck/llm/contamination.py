@@ -176,6 +176,6 @@ def _matches(rows: DataFrame, places: DataFrame, runs: DataFrame, window: int) -
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any run of ``window`` words of ``items``, with all columns."""
     found = find_contamination(docs, items, window).where("contaminated")
-    found = found.select(F.col("doc_id").alias("hit_id"), F.col("version").alias("hit_version")).distinct().checkpoint()
-    hit = docs["doc_id"].cast("long").eqNullSafe(F.col("hit_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("hit_version"))
-    return docs.join(if_small(found), hit, "left_anti")
+    found = if_small(found.select("doc_id", "version").distinct().checkpoint())
+    hit = docs["doc_id"].cast("long").eqNullSafe(found["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["version"])
+    return docs.join(found, hit, "left_anti")

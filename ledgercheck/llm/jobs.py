@@ -7,7 +7,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, exact_dedup, line_dedup, main_text, personal_data, pieces, quality, sharding, simhash, toxicity, vector_codes
+from . import contamination, exact_dedup, line_dedup, main_text, personal_data, pieces, quality, sharding, simhash, token_files, toxicity, vector_codes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,6 +65,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(docs, quality.fit(docs, _table(spark, folder, "labels")))
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as flat token files and count each one's tokens there."""
+    return token_files.document_token_counts(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity, as learned from the labels, and mark its toxic passages."""
     docs = _table(spark, folder, "documents")

@@ -17,7 +17,8 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     corpus. Its first occurrence, by ``doc_id`` and then position, stays; the
     lines that any later occurrence covers go, so longer repeated passages go
     as a whole. A text of fewer lines is one run, which only an equal text repeats.
-    A removed line always survives at an earlier place.
+    A removed line always survives at an earlier place. An occurrence that
+    overlaps the first takes the lines that both hold: of ``a b a b a``, ``a b`` stays.
 
     Returns the input's columns with ``text`` shortened, and ``removed_lines``
     (long) in place of any column of that name. Texts without a repeated passage come back

@@ -112,6 +112,8 @@ def blocks_of(html: str) -> list[Block]:
         if m[1]:
             close(tag)
             continue
+        if tag == "svg" and m[3].endswith("/"):  # closes itself
+            continue
         if tag in HIDDEN:
             end = re.compile(rf"(?i)</{tag}[^>]*>").search(html, at)
             at = end.end() if end else size

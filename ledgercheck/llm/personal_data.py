@@ -1,13 +1,14 @@
-"""Personal data in texts: e-mail and IP addresses, card and phone numbers.
+"""Personal data in texts: e-mail and IP addresses, card and phone numbers, secrets.
 
 Plainly written items are found by pattern. What is written otherwise ("jo (at)
-example dot com", a phone number without a plus) is proposed by generous
-patterns and decided by boosted trees.
+example dot com", a phone number without a plus), and keys, tokens and passwords,
+are proposed by generous patterns and decided by boosted trees.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from hashlib import sha256
 from typing import NamedTuple
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 from .boosting import Trees, fit_trees
 from .personal_examples import labelled_examples
 
-KINDS = ("email", "ip", "card", "phone")
+PLAIN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PLAIN_KINDS, "secret")
 PRECISION = 0.98
 CONTEXT = 40
+SPANS_AT_ONCE = 10_000
+ROWS_AT_ONCE = 256  # of an Arrow batch, which may hold thousands of long texts
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -30,14 +34,17 @@ FOUR_PARTS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PLUS_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-SPELT_DOT = re.compile(r"(?i)[(\[{ ]dot[)\]} ]|[(\[{ ]at[)\]}]|[(\[{]at[)\]} ]")
+SPELT_DOT = re.compile(r"(?i)[(\[{ ]dot[)\]} ]|[(\[{ ]at[)\]}]|[(\[{]at[)\]} ]| at (?=[a-z0-9-]{1,63}\.[a-z]{2})")
 SPELT_EMAIL = re.compile(
     r"(?i)[a-z0-9][a-z0-9._%+-]{0,63} ?(?:@|[(\[{] ?at ?[)\]}]| at ) ?[a-z0-9-]{1,63}(?: ?(?:\.|[(\[{] ?dot ?[)\]}]| dot ) ?[a-z0-9-]{2,24}){1,4}"
 )
 NUMBER = re.compile(r"(?<![\w.+])\(?[0-9](?:[ ()./\[\]-]{0,3}[0-9]){6,24}(?!\w)")
+LONG_CODE = re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+")
+ASSIGNED = re.compile(r"""(?i)(?:pass(?:word|wd|phrase|wort)|pwd|secret|token|key|contraseña|mot de passe)["']?(?: is | ?[:=] ?)["']?([^\s"',;]{6,200})""")
 HINTS = tuple(re.compile(rf"(?i)\b(?:{words})\b") for words in (
     "e?-?mail|contact|write|adresse|correo|courriel", "ip|host|server|address|node|client", "card|visa|credit|pay|karte|tarjeta|carte",
     "tel|phone|call|fax|mobile|cell|ring|whatsapp|telefon|teléfono|téléphone", "order|invoice|isbn|id|no|number|ref|version|page|pages|date|code|item",
+    r"\w*(?:pass(?:word|wd|phrase|wort)|pwd|secret|token|key|bearer|auth)\w*|contraseña|mot de passe", r"\w*(?:commit|sha\d*|md5|checksum|hash|digest|uuid|etag|file|path|url)\w*",
 ))
 
 
@@ -93,6 +100,11 @@ def proposals(text: str) -> list[tuple[int, int, int]]:
             found.add((m.start(), 2, m.end()))
         if n <= 15:
             found.add((m.start(), 3, m.end()))
+    for m in LONG_CODE.finditer(text):
+        if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
+            found.add((m.start(), 4, m.end()))
+    for m in ASSIGNED.finditer(text):
+        found.add((m.start(1), 4, m.end(1)))
     return sorted(found)
 
 
@@ -108,6 +120,7 @@ def describe(text: str, span: tuple[int, int, int]) -> list[float]:
         bool(digits) and luhn(digits), bool(parts) and len(parts) == 4 and all(int(p[:9]) <= 255 for p in parts),
         body.count("-"), body.count("."), body.count(" "), body.count("/"), body.count("("), body.count("["), digits[:1] == "0",
         len(re.findall(r"(?i)[(\[{]", body)), len(re.findall(r"(?i)\bdot\b|\.", body)), bool(re.search(r"(?i) (at|dot) ", body)),
+        len(body), len(set(body[:40])), sum(map(str.isupper, body)), len(re.findall("[G-Zg-z]", body)), body.count("_"), before.rstrip()[-1:] in "\"'=:",
         *(bool(h.search(before)) for h in HINTS), text[end : end + 1].isalnum(), before[-1:] in "$€£#",
     ]
 
@@ -142,18 +155,34 @@ def fit_detector(examples: int = 6000, precision: float = PRECISION) -> Detector
 def find_spans(texts: list[str], detector: Detector) -> list[tuple[list, list]]:
     """For each text its plain spans, and those that the trees add beside them."""
     plain = [plain_spans(t) for t in texts]
-    asked = [(row, span) for row, text in enumerate(texts) for span in proposals(text) if not _touches(span, plain[row])]
+    taken = [_joined(spans) for spans in plain]
+    asked = [(row, span) for row, text in enumerate(texts) for span in proposals(text) if not _touches(span, taken[row])]
     added: list[list] = [[] for _ in texts]
     if asked:
-        chance = detector.trees.chance(np.array([describe(texts[row], span) for row, span in asked], float))
+        chance = np.concatenate([
+            detector.trees.chance(np.array([describe(texts[row], span) for row, span in asked[low : low + SPANS_AT_ONCE]], float))
+            for low in range(0, len(asked), SPANS_AT_ONCE)
+        ])
         for p, (row, span) in sorted(zip(chance.tolist(), asked), key=lambda x: (-x[0], x[1])):
-            if p >= detector.thresholds[span[1]] and not _touches(span, added[row]):
+            if p >= detector.thresholds[span[1]] and not _touches(span, taken[row]):
                 added[row].append(span)
+                insort(taken[row], (span[0], span[2]))
     return list(zip(plain, map(sorted, added)))
 
 
-def _touches(span: tuple[int, int, int], others: list[tuple[int, int, int]]) -> bool:
-    return any(span[0] < end and start < span[2] for start, _, end in others)
+def _joined(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """What sorted spans cover, as ranges that do not overlap."""
+    found: list[tuple[int, int]] = []
+    for start, _, end in spans:
+        if found and start < found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return found
+
+
+def _touches(span: tuple[int, int, int], taken: list[tuple[int, int]]) -> bool:
+    before = bisect_left(taken, (span[2],)) - 1
+    return before >= 0 and taken[before][1] > span[0]
 
 
 def redact(text: str, spans: list[tuple[int, int, int]]) -> str:
@@ -170,7 +199,7 @@ def find_personal_data(docs: DataFrame, detector: Detector, redacted: bool = Fal
     """Personal data of each whole text, one row per input row.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count the plainly written
-    items. ``spans`` lists all spans as ``kind:start:end`` in code points, by
+    items, ``n_secret`` keys, tokens and passwords, ``n_spans`` everything found. ``spans`` lists all spans as ``kind:start:end`` in code points, by
     start; ``base_sha256`` is the digest of that list for the plain ones alone.
     ``redacted`` adds the text with every span replaced. Null texts count as
     empty, other columns are ignored, equal rows give equal rows.
@@ -180,17 +209,19 @@ def find_personal_data(docs: DataFrame, detector: Detector, redacted: bool = Fal
         return ",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in spans)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(low, ROWS_AT_ONCE) for b in batches for low in range(0, len(b), ROWS_AT_ONCE)):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             found = find_spans(texts, detector)
-            counts = np.array([[sum(k == kind for _, k, _ in plain) for kind in range(len(KINDS))] for plain, _ in found], np.int64)
+            counts = np.array([[sum(k == kind for _, k, _ in plain) for kind in range(len(PLAIN_KINDS))] for plain, _ in found], np.int64)
             columns = {"doc_id": batch.column(0)}
-            columns |= {f"n_{kind}": pa.array(n) for kind, n in zip(KINDS, counts.reshape(-1, len(KINDS)).T)}
+            columns |= {f"n_{kind}": pa.array(n) for kind, n in zip(PLAIN_KINDS, counts.reshape(-1, len(PLAIN_KINDS)).T)}
             columns["base_sha256"] = pa.array([sha256(listed(plain).encode()).hexdigest() for plain, _ in found], pa.string())
             columns["spans"] = pa.array([listed(sorted(plain + added)) for plain, added in found], pa.string())
+            columns["n_secret"] = pa.array([sum(k == 4 for _, k, _ in added) for _, added in found], pa.int64())
+            columns["n_spans"] = pa.array([len(plain) + len(added) for plain, added in found], pa.int64())
             if redacted:
                 columns["redacted"] = pa.array([redact(t, sorted(a + b)) for t, (a, b) in zip(texts, found)], pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
+    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_secret long, n_spans long"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema + ", redacted string" * redacted)

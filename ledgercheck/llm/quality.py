@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import eq
 from typing import NamedTuple
 from zlib import crc32
@@ -18,6 +18,8 @@ STATISTICS = 15
 TRAINING_DOCUMENTS = 4000
 FACTORS = 8
 THRESHOLD = 0.3
+ROWS_AT_ONCE = 256  # of an Arrow batch, which may hold thousands of long texts
+WORDS_HELD = 200_000
 
 
 class Machine(NamedTuple):
@@ -47,7 +49,8 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
     """Learn ``labels.quality`` from texts outside the held-out fifth.
 
     Uses at most ``documents`` labelled documents, those with the lowest hash
-    of their id, so that the machine fits on the driver at any corpus size.
+    of their id, so that the machine fits on the driver at any corpus size. Of
+    rows that share an id, one is read.
     Rows without an id or a label are passed over. With no labelled document
     at all, every text scores one half.
     """
@@ -57,8 +60,9 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
         .where("labelled is not null").orderBy(F.xxhash64("labelled"), "labelled").limit(documents)
     )
     # At most ``documents`` rows of two numbers, so the texts stay where they are.
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
-    rows = _features(sample, "good").collect()
+    sample = _inputs(docs).join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    read = sample.select("doc_id", "good", _read("text", "n_chars").alias("found"))
+    rows = read.groupBy("doc_id").agg(F.min(F.struct("good", "found.places", "found.features")).alias("d")).select("d.*").collect()
     x = np.zeros((len(rows), BUCKETS + STATISTICS), np.float32)
     for row, found in zip(x, rows):
         row[found["places"]] = found["features"]
@@ -73,53 +77,56 @@ def score(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> Da
     not held out; equal rows get equal scores.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader()
-        for batch in batches:
-            scores = [machine.score(*reader.read(*row)) for row in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
-
-    scored = _inputs(docs).mapInArrow(run, "doc_id long, score double")
+    scored = _inputs(docs).withColumn("score", _chance(machine)("text", "n_chars"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score at least ``threshold``, with all their columns."""
+    return docs.where(_chance(machine)(F.col("text").cast("string"), _length(docs)) >= threshold)
+
+
+def _length(docs: DataFrame) -> Column:
+    return F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
+
+
+def _inputs(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _length(docs).alias("n_chars"))
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader()
-        for batch in batches:
-            known = zip(batch.column("text").to_pylist(), batch.column(has_length).to_pylist() if has_length else [None] * len(batch))
-            yield batch.filter(pa.array([machine.score(*reader.read(*row)) >= threshold for row in known], pa.bool_()))
+def _rows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[Iterator[tuple]]:
+    """What is read of each text of each batch; few texts are unpacked at once."""
+    reader = Reader()
+    for texts, lengths in batches:
+        yield (reader.read(*row) for low in range(0, len(texts), ROWS_AT_ONCE)
+               for row in zip(texts[low : low + ROWS_AT_ONCE].to_pylist(), lengths[low : low + ROWS_AT_ONCE].to_pylist()))
 
-    has_length = "n_chars" if "n_chars" in docs.columns else None
-    return docs.mapInArrow(run, docs.schema)
 
+def _chance(machine: Machine) -> Callable[..., Column]:
+    @F.arrow_udf("double")
+    def chance(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for read in _rows(batches):
+            yield pa.array((machine.score(*row) for row in read), pa.float64())
 
-def _inputs(docs: DataFrame, *more: str) -> DataFrame:
-    length = F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), length.alias("n_chars"), *more)
+    return chance
 
 
-def _features(docs: DataFrame, label: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader()
-        for batch in batches:
-            read = [reader.read(*row) for row in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(3), pa.array([p for p, _ in read], pa.list_(pa.int32())), pa.array([v for _, v in read], pa.list_(pa.float32()))],
-                [label, "places", "features"],
-            )
+def _read(text: str, n_chars: str) -> Column:
+    @F.arrow_udf("places array<int>, features array<float>")
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for rows in _rows(batches):
+            places, features = zip(*rows)
+            yield pa.StructArray.from_arrays([pa.array(places, pa.list_(pa.int32())), pa.array(features, pa.list_(pa.float32()))], ["places", "features"])
 
-    return _inputs(docs, label).mapInArrow(run, f"{label} double, places array<int>, features array<float>")
+    return read(text, n_chars)
 
 
 class Buckets(dict):
     """Maps a word to its hash bucket, remembering those met."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > WORDS_HELD:
             self.clear()
         place = self[word] = crc32(word.lower().encode("utf-8", "surrogatepass")) % BUCKETS
         return place

@@ -99,9 +99,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, block: i
     linked = distinct.join(members, "fingerprint")
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("lowest"))
     linked = linked.join(lowest, "root").select("fingerprint", "lowest")
+    # Written first, for then the join below reads two shuffles, and adaptive execution splits its hot keys.
     component = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("lowest", "first_id").alias("component_id")
-    )
+    ).checkpoint()
     return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -243,5 +244,6 @@ def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     All columns stay. Rows without a ``doc_id`` stay too, for nothing tells them
     apart; rows that share a ``doc_id`` are one document and stay or go together.
     """
-    extra = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).checkpoint()
-    return docs.join(if_small(extra), docs["doc_id"] == F.col("gone"), "left_anti")
+    extra = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
+    gone = if_small(extra)
+    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")

@@ -1,16 +1,16 @@
-"""Token files made of the documents, for counting their tokens again."""
+"""Flat token files of a corpus: writing them, and counting tokens by document from them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercheck.llm import pieces
-from ledgercheck.llm.token_counts import count_tokens
-from ledgercheck.session import run_folder
+from ..session import run_folder
+from . import pieces
+from .token_counts import count_tokens
 
 END_OF_DOCUMENT = 2
 LINE_END = END_OF_DOCUMENT.to_bytes(2, "little").decode()
@@ -43,14 +43,18 @@ def write_token_files(docs: DataFrame, folder: str) -> None:
     rows.select("kind", F.col("value").cast("string")).write.partitionBy("kind").option("lineSep", LINE_END).text(folder)
 
 
-def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count every document's tokens from the files alone, then name the documents.
+def document_token_counts(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Tokens of every document, counted in token files alone: ``doc_id``, ``n_tokens``, ``part``, ``nth``.
 
-    Part number and place give a document its ``doc_id`` back. Both were
-    written with the tokens, so the table is read once only.
+    The files are written to ``folder``, by default a fresh one. Part number and
+    place give a document its ``doc_id`` back. Both were written with the tokens,
+    so the table is read once only. Null and empty texts have no tokens; other
+    columns are ignored; without documents there are no files and no rows.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    folder = run_folder(spark, "token-files")
+    spark = docs.sparkSession
+    folder = folder or run_folder(spark, "token-files")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, n_tokens long, part long, nth long")
     write_token_files(docs, folder)
     counted = count_tokens(spark, f"{folder}/kind=tokens", END_OF_DOCUMENT).select(_part("file"), "nth", "n_tokens")
     name = F.split("value", " ")

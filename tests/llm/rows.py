@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 LONG = " ".join(f"word{k % 977}" for k in range(60_000))
-SCHEMA = "doc_id long, text string, lang string, n_chars long, score string, slot string, starts string, version string"
+SCHEMA = "doc_id long, text string, lang string, n_chars long, score string, slot string, starts string, version string, " + ", ".join(
+    f"{c} string" for c in ("gone", "hit_id", "hit_version", "good", "labelled", "found", "toxic", "fingerprint", "component_id", "lines", "row"))
 
 
 def documents(spark, texts, partitions=3):
     """Rows ``(doc_id, text)`` with extra columns whose names operators might use."""
-    rows = [(i, t, None, None if t is None else len(t), "s", None, "x", "v") for i, t in texts]
+    rows = [(i, t, None, None if t is None else len(t), "s", None, "x", "v", *"abcdefghijk") for i, t in texts]
     return spark.createDataFrame(rows, SCHEMA).repartition(partitions)
 
 

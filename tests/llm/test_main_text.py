@@ -50,3 +50,9 @@ def test_odd_pages(spark, field):
     assert len(rows) == len(pages) and all(r.n_chars == len(r.text) for r in rows)
     assert max(r.n_chars for r in rows) == 499_999
     assert mt.extract_main_text(df.limit(0), field).count() == 0
+
+
+def test_a_drawing_that_closes_itself_hides_nothing(field):
+    paragraph = "<p>" + "The harbour was quiet that morning, and nobody had come to see the ships leave. " * 4 + "</p>"
+    before, after = (mt.blocks_of(f"<article>{drawing}{paragraph}</article>") for drawing in ("", '<svg class="icon"/>'))
+    assert before and [b.text for b in after] == [b.text for b in before]

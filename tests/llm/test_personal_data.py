@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from hashlib import sha256
 
 import pytest
@@ -42,10 +43,12 @@ def test_plain_items_match_the_patterns():
 
 def test_trees_add_other_ways_of_writing(detector):
     # Made-up addresses and numbers.
-    for text, kind in (("please call (555) 123-4567 today", "phone"), ("write to jo (at) example (dot) com", "email"), ("visa 4111.1111.1111.1111 ok", "card")):
+    for text, kind in (("please call (555) 123-4567 today", "phone"), ("write to jo (at) example (dot) com", "email"), ("visa 4111.1111.1111.1111 ok", "card"),
+                       ("please write to jane at example.com soon", "email"), ('use token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" here', "secret"),
+                       ("the password: tr0ub4dor&3x works", "secret")):
         [(plain, added)] = pd.find_spans([text], detector)
         assert not plain and [pd.KINDS[k] for _, k, _ in added] == [kind]
-    for text in ("on 2024-01-15 we met", "pages 1990-2004", "isbn 978-3-16-148410-0", "one dot two dot three"):
+    for text in ("on 2024-01-15 we met", "pages 1990-2004", "isbn 978-3-16-148410-0", "one dot two dot three", "we met at noon", "commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "see chapter-one-introduction-2019-edition"):
         assert pd.find_spans([text], detector) == [([], [])]
 
 
@@ -54,6 +57,13 @@ def test_very_long_runs_do_not_stall(detector):
         pd.find_spans([text], detector)
 
 
+def test_time_grows_with_the_text(detector):
+    text = " ".join(f"10.{k % 250}.{k % 199}.1" for k in range(200_000))  # made-up addresses
+    start = time.perf_counter()
+    [(plain, added)] = pd.find_spans([text], detector)
+    assert len(plain) == 200_000 and not added and time.perf_counter() - start < 60
+
+
 def test_rows_and_redaction(spark, detector):
     text = "É jo@x.example.com and 10.0.0.1 or +1 (555) 123-4567"  # made up
     texts = odd([(1, text)])

@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark import cloudpickle
 from sentencepiece import sentencepiece_model_pb2
 
 from ledgercheck.llm import pieces
@@ -68,3 +71,10 @@ def test_models_that_rewrite_texts_are_refused(tmp_path):
     path.write_bytes(proto.SerializeToString())
     with pytest.raises(ValueError):
         pieces.load_model(str(path))
+
+
+def test_encoder_works_where_the_package_is_not_installed(tmp_path):
+    (tmp_path / "sent").write_bytes(cloudpickle.dumps((pieces.Encoder, pieces.load_model())))
+    code = "import pickle; kind, model = pickle.load(open('sent', 'rb')); assert kind(model)['\u2581the']; import ledgercheck"
+    ran = subprocess.run([sys.executable, "-I", "-c", code], cwd=tmp_path, capture_output=True, text=True, check=False)
+    assert ran.stderr.strip().endswith("No module named 'ledgercheck'")

@@ -48,3 +48,11 @@ def test_odd_rows_and_missing_labels(spark):
     assert quality.keep_good(docs, machine).columns == docs.columns
     assert quality.keep_good(docs, machine).count() == len(texts)
     assert quality.score(docs.limit(0), machine).count() == 0
+
+
+def test_filter_survives_columns_of_any_name_and_repeated_ids(spark):
+    texts = [(k % 50, " ".join(("good fine nice" if k % 2 else "bad $$$ ###").split() * 9)) for k in range(200)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(50)], "doc_id long, quality int")
+    kept = quality.keep_good(docs, quality.fit(docs, labels)).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == sorted(k % 50 for k in range(200) if k % 2)
