@@ -3,18 +3,11 @@
 For sorted values x0..x(n-1) the q-quantile is x(h) at h = (n-1)q, linearly
 interpolated between x(floor h) and x(floor h + 1).
 
-1. A mergeable approximate summary (``percentile_approx``) gives, per group
-   and quantile, values ``lo`` and ``hi`` whose ranks bracket the targets:
-   its rank error is at most n / accuracy, and the bracket is widened by a
-   few times that. A group with fewer than ``accuracy`` values, where a
-   few ranks of definition offset matter, ranks all its values (fewer than
-   ``accuracy``).
-2. One aggregate over (group, value) counts gives the exact number of values
-   below ``lo``; repeated values are folded on the map side.
-3. Only the distinct values inside [lo, hi] -- a fraction of about
-   10 / accuracy of the group -- are ranked, by a window per (group, quantile).
-
-Every step is a DataFrame aggregate, join or window; no step collects values.
+1. Values are counted, repeated ones folded on the map side, and the counts summed
+   up by slice. A slice holds values within a fixed ratio of each other, so there
+   are at most some millions of slices however many values there are.
+2. A window over the slices tells which ones hold the wanted ranks. Only the
+   distinct values of those slices are ranked.
 """
 
 from __future__ import annotations
@@ -24,8 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
-_SLACK = 5.0
+SLICES = 100_000  # for each factor of e that values grow by
 PARTS = 64
 
 
@@ -40,81 +32,43 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], spread_by
     return parts.join(copies, [*on, "_part"]).drop("_part")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    group: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
-    names: Sequence[str] | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: Sequence[str] = (),
+                    slices: int = SLICES, names: Sequence[str] | None = None) -> DataFrame:
     """One row per group: ``n`` and one column per quantile (``names``).
 
-    ``value`` must be a non-null double column (filter nulls and NaN first).
+    ``value`` must be a non-null double column (filter nulls and NaN first), and
+    the columns of ``group`` hold no nulls.
     """
     g = list(group)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    slack = _SLACK / accuracy
-    lows = [max(0.0, p - slack) for p in probs]
-    highs = [min(1.0, p + slack) for p in probs]
-    vals = df.select(*g, F.col(value).cast("double").alias("_x"))
-
-    sketch = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", lows + highs, accuracy).alias("_b"),
-    )
-    large = F.col("_n") >= F.lit(accuracy)
-    bounds = sketch.select(
-        *g, "_n",
-        *[F.when(large, F.col("_b")[i]).otherwise(F.lit(float("-inf"))).alias(f"_lo{i}")
-          for i in range(len(probs))],
-        *[F.when(large, F.col("_b")[len(probs) + i]).otherwise(F.lit(float("inf"))).alias(f"_hi{i}")
-          for i in range(len(probs))],
-    )
-    counts = vals.groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    keyed = join_groups(counts, bounds, g, "_x") if g else counts.crossJoin(F.broadcast(bounds))
-
-    below = keyed.groupBy(*g).agg(
-        *[F.sum(F.when(F.col("_x") < F.col(f"_lo{i}"), F.col("_c")).otherwise(0)).alias(f"_below{i}")
-          for i in range(len(probs))]
-    )
-    inside = F.array(*[
-        F.when((F.col("_x") >= F.col(f"_lo{i}")) & (F.col("_x") <= F.col(f"_hi{i}")), F.lit(i))
-        for i in range(len(probs))
-    ])
-    candidates = keyed.select(*g, "_x", "_c", F.explode(F.array_compact(inside)).alias("_p"))
-    ranked = candidates.withColumn(
-        "_cum", F.sum("_c").over(Window.partitionBy(*g, "_p").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0))
-    )
-
-    targets = bounds.join(below, g) if g else bounds.crossJoin(below)
-    per_quantile = targets.select(
-        *g, "_n",
-        F.inline(F.array(*[
-            F.struct(F.lit(i).alias("_p"), F.lit(float(p)).alias("_q"), F.col(f"_below{i}").alias("_below"))
-            for i, p in enumerate(probs)
-        ])),
-    ).withColumn("_h", (F.col("_n") - 1) * F.col("_q")).withColumns(
-        {"_k0": F.floor("_h"), "_frac": F.col("_h") - F.floor("_h")}
-    )
-
-    on = [*g, "_p"]
-    joined = ranked.join(per_quantile, on)
-    first_rank = F.col("_below") + F.col("_cum") - F.col("_c")
-    last_rank = F.col("_below") + F.col("_cum")
-
-    def covers(k: Column) -> Column:
-        return (first_rank <= k) & (k < last_rank)
-
-    picked = joined.groupBy(*on).agg(
-        F.max(F.when(covers(F.col("_k0")), F.col("_x"))).alias("_x0"),
-        F.max(F.when(covers(F.col("_k0") + 1), F.col("_x"))).alias("_x1"),
-        F.first("_frac").alias("_frac"),
-    )
-    x0, x1, frac = F.col("_x0"), F.col("_x1"), F.col("_frac")
-    value_col = F.when((frac == 0) | x1.isNull() | (x1 == x0), x0).otherwise(x0 + (x1 - x0) * frac)
-    wide = picked.groupBy(*g).agg(
-        *[F.max(F.when(F.col("_p") == i, value_col)).alias(names[i]) for i in range(len(probs))]
-    )
-    sizes = bounds.select(*g, F.col("_n").alias("n"))
-    return (sizes.join(wide, g, "left") if g else sizes.crossJoin(wide)).select(*g, "n", *names)
+    x = F.col("_x")
+    # Never falls as x grows; infinity has a slice of its own.
+    slice_of = F.signum(x) * F.floor(F.least(F.log1p(F.abs(x)), F.lit(800.0)) * slices)
+    counts = df.select(*g, F.col(value).cast("double").alias("_x")).groupBy(*g, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_slice", slice_of.cast("long"))
+
+    def ranks(first: Column, after: Column) -> Column:
+        """Of each quantile's two ranks, those in [first, after)."""
+        wanted = []
+        for i, q in enumerate(probs):
+            h = (F.col("_n") - 1) * F.lit(float(q))
+            for upper in (0, 1):
+                rank = F.least(F.floor(h) + upper, F.col("_n") - 1)
+                wanted.append(F.struct(F.lit(2 * i + upper).alias("i"), rank.alias("k"), (h - F.floor(h)).alias("frac")))
+        return F.filter(F.array(*wanted), lambda r: (first <= r["k"]) & (r["k"] < after))
+
+    every = Window.partitionBy(*g)
+    upto = counts.groupBy(*g, "_slice").agg(F.sum("_c").alias("_in")).select(
+        *g, "_slice", "_in", F.sum("_in").over(every).alias("_n"), F.sum("_in").over(every.orderBy("_slice")).alias("_upto"))
+    targets = upto.select(*g, "_slice", "_n", (F.col("_upto") - F.col("_in")).alias("_below"),
+                          ranks(F.col("_upto") - F.col("_in"), F.col("_upto")).alias("_r")).where(F.size("_r") > 0)
+    within = Window.partitionBy(*g, "_slice").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = join_groups(counts, targets.drop("_r"), [*g, "_slice"], "_x").withColumn("_last", F.col("_below") + F.sum("_c").over(within))
+    found = ranked.select(*g, "_x", "_n", F.explode(ranks(F.col("_last") - F.col("_c"), F.col("_last"))).alias("_r"))
+
+    def quantile(i: int) -> Column:
+        x0, x1 = (F.max(F.when(F.col("_r.i") == 2 * i + upper, x)) for upper in (0, 1))
+        frac = F.max(F.when(F.col("_r.i") == 2 * i, F.col("_r.frac")))
+        return F.when((frac == 0) | (x1 == x0), x0).otherwise(x0 + (x1 - x0) * frac)
+
+    return found.groupBy(*g).agg(F.coalesce(F.max("_n"), F.lit(0)).alias("n"), *[quantile(i).alias(n) for i, n in enumerate(names)])

@@ -19,8 +19,8 @@ def interpolated(values, q):
     return xs[lo] + (xs[lo + 1] - xs[lo]) * (h - lo)
 
 
-@pytest.mark.parametrize("accuracy", [50, 1000, 100_000])
-def test_matches_sorting(spark, accuracy):
+@pytest.mark.parametrize("slices", [1, 50, 100_000])
+def test_matches_sorting(spark, slices):
     rng = random.Random(11)
     rows = []
     for i in range(12000):
@@ -30,12 +30,12 @@ def test_matches_sorting(spark, accuracy):
         else:
             x = round(rng.lognormvariate(4, 2), 2)
         if rng.random() < 0.001:
-            x = float("inf")
+            x = rng.choice([float("inf"), -x, 0.0])
         rows.append((g, x))
     rows.append(("d", 5.0))
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, "x", probs, group=["g"], accuracy=accuracy).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", probs, group=["g"], slices=slices).collect()}
     for g in "abcd":
         values = [x for gg, x in rows if gg == g]
         assert got[g].n == len(values)
@@ -43,5 +43,5 @@ def test_matches_sorting(spark, accuracy):
             want = interpolated(values, q)
             have = got[g][f"q{i}"]
             assert have == want or math.isclose(have, want, rel_tol=1e-12), (g, q, have, want)
-    total = exact_quantiles(df, "x", [0.5], accuracy=accuracy).first()
+    total = exact_quantiles(df, "x", [0.5], slices=slices).first()
     assert total.n == len(rows) and total.q0 == interpolated([x for _, x in rows], 0.5)
