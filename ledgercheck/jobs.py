@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .operators import fields as fd
 from .operators.custom import column_rule, python_rule, raised
 from .operators.rules import ALTA, CRITICA, REVIEW, build_rules
-from .plans import approx, channels, configurations, effectiveness, fraud_model, incremental, limits, monitoring, profiling, reports
+from .plans import approx, capacity, channels, cohorts, configurations, effectiveness, fraud_model, incremental, limits, monitoring, profiling, reports
 from .plans import validation as val
 from .session import checkpoint_folder, run_folder, use_utc
 from .sources import csv_lines, json_messages, results
@@ -392,6 +392,18 @@ def recalibrate_daily_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.limit_effects(tx, spark.read.parquet(folder))
 
 
+def daily_limit_escapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return limits.daily_limit_escapes(_tx(spark, data_dir))
+
+
+def fraud_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.fraud_cohorts(_tx(spark, data_dir))
+
+
+def review_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.review_capacity(_results(spark, data_dir))
+
+
 def supplied_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the supplied daily counts; the share of doubtful rows per file is written beside."""
     tx = _tx(spark, data_dir)

@@ -30,6 +30,7 @@ def reference_sql(name: str) -> str:
     if "validated" not in body:
         return body
     base = "\n".join(line for line in _text(_BASE).splitlines() if not line.startswith("--")).strip()
-    if body.upper().startswith("WITH "):
-        return f"WITH validated AS (\n{base}\n),\n{body[5:]}"
+    for start in ("WITH RECURSIVE ", "WITH "):
+        if body.upper().startswith(start):
+            return f"{start}validated AS (\n{base}\n),\n{body[len(start):]}"
     return f"WITH validated AS (\n{base}\n)\n{body}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,13 +30,18 @@ def verdicts(df):
     return {k: sorted(v) for k, v in found.items()}
 
 
-def test_repeats_that_cause_rejections(spark, tx):
+def latest(tx):
+    """The current record of each transaction."""
     current = {}
     for r in tx.collect():
         key = (r.transaction_id or "").strip() or (r.source_file, r.line_no)
         if key not in current or (r.landed_at, r.source_file, r.line_no) > (current[key].landed_at, current[key].source_file, current[key].line_no):
             current[key] = r
-    single, counted = verdicts(spark.createDataFrame(list(current.values()), tx.schema)), verdicts(tx)
+    return list(current.values())
+
+
+def test_repeats_that_cause_rejections(spark, tx):
+    single, counted = verdicts(spark.createDataFrame(latest(tx), tx.schema)), verdicts(tx)
     want = {k: (v[0][0], max(counted[k])[0], v[0][1]) for k, v in single.items()
             if v[0][1] != "REJECTED" and any(s == "REJECTED" for _, s in counted[k])}
     rows = monitoring.repeat_caused_rejections(tx).collect()
@@ -87,3 +93,28 @@ def test_a_fitted_limit_replaces_the_fixed_one(spark, tx):
     assert all(r.rejected_now == r.rejected_new and r.frauds_now == r.frauds_new for r in limits.limit_effects(tx, fixed).collect())
     none = fixed.withColumn("limit_usd", F.lit(-1.0))
     assert sum(r.rejected_new for r in limits.limit_effects(tx, none).collect()) == tx.where("timestamp is not null").count()
+
+
+@pytest.mark.parametrize("limit, slice_rows", [(50000.0, limits.SLICE_ROWS), (2000.0, 16)])
+def test_escapes_from_the_daily_limit(spark, tx, limit, slice_rows):
+    records = latest(tx)
+    judged, owners = verdicts(spark.createDataFrame(records, tx.schema)), defaultdict(list)
+    for r in records:
+        if r.timestamp:
+            usd = r.amount if r.amount and r.amount > 0 else 0.0
+            owners[r.account_id and r.account_id.strip().upper()].append((r.timestamp, r.landed_at, r.source_file, r.line_no, usd))
+    want = {}
+    for moves in owners.values():
+        moves.sort()
+        for k, (at, _, file, line, _) in enumerate(moves):
+            total, status = judged[file, line][0]
+            recent = [m for m in moves[: k + 1] if m[0] > at - timedelta(hours=24)]
+            of_day, in_24h = sum(m[4] for m in recent if m[0].date() == at.date()), sum(m[4] for m in recent)
+            if status != "REJECTED" and round(in_24h, 2) > limit:
+                want[file, line] = (total, of_day, in_24h, "spelling" if round(of_day, 2) > limit else "midnight")
+    rows = limits.daily_limit_escapes(tx, limit, slice_rows).collect()
+    got = {(r.source_file, r.line_no): (r.day_total_usd, r.owner_day_usd, r.owner_24h_usd, r.cause) for r in rows}
+    assert len(rows) == len(got) and set(got) == set(want) and (want or limit == 50000.0)
+    for key, (*sums, cause) in want.items():
+        assert got[key][3] == cause and got[key][:3] == pytest.approx(sums, abs=0.001)
+        assert got[key][0] <= got[key][1] + 0.001 and got[key][1] <= got[key][2]
