@@ -20,7 +20,7 @@ from .plans import validation as val
 from .session import checkpoint_folder, run_folder, use_utc
 from .sources import csv_lines, json_messages, results
 from .sources.tables import table
-from .streaming import alerts, day_totals, online
+from .streaming import alerts, day_totals, fraud_scores, online
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,6 +467,15 @@ def stream_trailing_review_alerts(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.schema(found.schema).parquet(f"{folder}/alerts")
 
 
+def stream_fraud_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score online messages for fraud with models trained at set times; scores appended to a sink."""
+    folder, cp = _stream_folders(spark, "stream_fraud_score")
+    fraud_scores.train_models(_tx(spark, data_dir), fraud_scores.TRAINING_TIMES, f"{folder}/models")
+    scored = fraud_scores.scored_messages(_messages(spark, data_dir), fraud_scores.trained_models(spark, f"{folder}/models"))
+    online.run_to_end(lambda: online.append_to(scored, f"{folder}/scores", cp))
+    return spark.read.schema(scored.schema).parquet(f"{folder}/scores")
+
+
 def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 24-hour review alerts, from further queries over the verdict sink.
 

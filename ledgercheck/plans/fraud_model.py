@@ -96,21 +96,41 @@ def _bounded(x: Column) -> Column:
     return F.when(F.isnan(x), F.lit(-1.0)).when(x == inf, F.lit(50.0)).when(x == -inf, F.lit(-50.0)).otherwise(x)
 
 
-def linear_score(model: PipelineModel, names: list[str]) -> Column:
-    """The fitted model's probability as a Column expression.
+def fitted(train: DataFrame, names: list[str], max_iter: int = 100, reg_param: float = 0.01) -> PipelineModel:
+    """A logistic regression of ``label`` on the standardised features ``names``."""
+    assembler = VectorAssembler(inputCols=names, outputCol="raw_features", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    learner = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, maxIter=max_iter)
+    return Pipeline(stages=[assembler, scaler, learner]).fit(train)
 
-    The scaler's means and deviations and the regression's coefficients are
-    a few numbers; scoring with them stays inside the JVM's generated code and
-    needs no model object in the plan.
-    """
-    scaler, learner = model.stages[1], model.stages[2]
-    mean, std = scaler.mean.toArray(), scaler.std.toArray()
-    weights = learner.coefficients.toArray()
-    z = F.lit(float(learner.intercept))
-    for name, m, sd, w in zip(names, mean, std, weights):
-        if sd > 0 and w != 0:
-            z = z + F.lit(float(w / sd)) * (F.col(name) - F.lit(float(m)))
-    return (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).cast("double")
+
+@dataclass(frozen=True)
+class LinearScore:
+    """A fitted model as numbers: each feature less its mean, times its weight."""
+
+    intercept: float
+    features: list[str]
+    means: list[float]
+    weights: list[float]
+
+    @staticmethod
+    def of(model: PipelineModel, names: list[str]) -> LinearScore:
+        scaler, learner = model.stages[1], model.stages[2]
+        deviations = scaler.std.toArray()
+        weights = [float(w / sd) if sd > 0 else 0.0 for w, sd in zip(learner.coefficients.toArray(), deviations)]
+        return LinearScore(float(learner.intercept), names, [float(m) for m in scaler.mean.toArray()], weights)
+
+    def column(self) -> Column:
+        """The probability as a Column expression.
+
+        Scoring stays inside the JVM's generated code and needs no model object
+        in the plan.
+        """
+        z = F.lit(self.intercept)
+        for name, mean, weight in zip(self.features, self.means, self.weights):
+            if weight != 0:
+                z = z + F.lit(weight) * (F.col(name) - F.lit(mean))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
 @dataclass
@@ -138,12 +158,9 @@ def train_fraud_score(transactions: DataFrame, model_folder: str | None = None,
     names = list(feats)
     # Fitting, two evaluations and scoring all read these rows.
     rows = rows.select(*ROW_REF, *names, "_l_holdout", "label").checkpoint()
-    assembler = VectorAssembler(inputCols=names, outputCol="raw_features", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    learner = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param, maxIter=max_iter)
     train = rows.where(F.col("label").isNotNull() & ~F.col("_l_holdout"))
-    model = Pipeline(stages=[assembler, scaler, learner]).fit(train)
-    scored = rows.withColumn("fraud_score", linear_score(model, names))
+    model = fitted(train, names, max_iter, reg_param)
+    scored = rows.withColumn("fraud_score", LinearScore.of(model, names).column())
     test = scored.where(F.col("label").isNotNull() & F.col("_l_holdout"))
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
                                               metricName="areaUnderROC")

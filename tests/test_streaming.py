@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
-from datetime import timedelta
+import os
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgercheck.plans import channels
 from ledgercheck.sources.json_messages import corrupt_messages
-from ledgercheck.streaming import alerts, batch_table, day_totals, online
+from ledgercheck.streaming import alerts, batch_table, day_totals, fraud_scores, online
 
 from .conftest import data
 
@@ -285,3 +286,45 @@ def test_readers_of_a_batch_table_start_from_its_newest_snapshot(spark, folder):
     assert sorted(map(tuple, rows.collect())) == [(0, 6), (1, 7), (2, 5)]
     assert {f.split("/")[-2] for f in rows.inputFiles()} == {"upto=5", "batch_id=6", "batch_id=7"}
     assert sorted(map(tuple, batch_table.current_rows(spark, f"{folder}/t", ["k"], before=3).collect())) == [(0, 0), (1, 1), (2, 2)]
+
+
+def _auc(rows):
+    """Share of (fraud, other) pairs in the right order, ties counting half."""
+    frauds, others = ([s for s, flag in rows if flag is f] for f in (True, False))
+    return sum((a > b) + (a == b) / 2 for a in frauds for b in others) / (len(frauds) * len(others))
+
+
+def test_fraud_scores_use_the_newest_model_and_survive_a_restart(spark, folder):
+    tx = spark.read.parquet(f"{data('odd')}/transactions.parquet")
+    first = tx.agg(F.min("landed_at").alias("t")).first().t.replace(tzinfo=timezone.utc)
+    fraud_scores.train_models(tx, [first, *fraud_scores.TRAINING_TIMES], f"{folder}/models")  # nothing had landed before the first
+    models = fraud_scores.trained_models(spark, f"{folder}/models")
+    assert [t for t, _ in models] == list(fraud_scores.TRAINING_TIMES)
+    messages, paths = _source(spark, folder, 3)
+    live = f"{folder}/live"
+    os.makedirs(live)
+    for visible in (1, 3):
+        _stage(spark, paths, live, visible)
+        scored = fraud_scores.scored_messages(online.message_stream(spark, live), models)
+        online.run_to_end(lambda: online.append_to(scored, f"{folder}/scores", f"{folder}/cp"))
+    scores = {r.msg_id: r for r in spark.read.parquet(f"{folder}/scores").collect()}
+    assert spark.read.parquet(f"{folder}/scores").count() == len(scores) == messages.count()
+    typed = _typed_messages(spark, messages)
+    for m in typed:
+        due = [t for t in fraud_scores.TRAINING_TIMES if t <= m.received_at.replace(tzinfo=timezone.utc)]
+        row = scores[m.msg_id]
+        assert row.model_at == (due[-1].replace(tzinfo=None) if due else None)
+        assert (row.fraud_score is None) == (m.corrupt or not due) and 0 <= (row.fraud_score or 0) <= 1
+    flipped = messages.withColumn("body", F.regexp_replace("body", '"is_flagged": ?(true|false)', '"is_flagged": "?"'))
+    assert flipped.exceptAll(messages).count() > 0
+    assert {r.msg_id: r for r in fraud_scores.scored_messages(flipped, models).collect()} == scores
+
+
+def test_fraud_scores_find_more_than_the_verdict(spark, folder):
+    source = data("sf0.01")
+    fraud_scores.train_models(spark.read.parquet(f"{source}/transactions.parquet"), fraud_scores.TRAINING_TIMES, folder + "/m")
+    messages = spark.read.parquet(f"{source}/json_messages.parquet")
+    scores = fraud_scores.scored_messages(messages, fraud_scores.trained_models(spark, folder + "/m")).where("fraud_score is not null")
+    judged = channels.validated_json(messages).select("msg_id", F.col("_v_is_flagged").alias("flag"), (F.col("validation_status") == "REJECTED").cast("int").alias("rejected"))
+    rows = scores.join(judged.where("flag is not null"), "msg_id").collect()
+    assert _auc([(r.fraud_score, r.flag) for r in rows]) >= _auc([(r.rejected, r.flag) for r in rows])
