@@ -24,6 +24,7 @@ from .text import if_small
 BITS = 64
 HASHES_AT_ONCE = 1 << 16
 WORDS_AT_ONCE = 1 << 15
+HOT_SHARE = 1000
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
@@ -90,20 +91,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, block: i
     so each pair of ranges is a key under which candidates meet. A key with more
     than ``block`` members is split into chunks, and each two chunks meet once:
     every pair within the radius is found however crowded a key is.
+
+    Fingerprints that more than one in ``HOT_SHARE`` rows have, so fewer than
+    ``HOT_SHARE`` of them, get their component by broadcast, the others by a shuffled join.
     """
     checkpoint_folder(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     roots = connected_components(_links(distinct.select("fingerprint"), radius, block))
     members = roots.select(F.col("node").alias("fingerprint"), "root").union(roots.select("root", "root").distinct())
     linked = distinct.join(members, "fingerprint")
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("lowest"))
     linked = linked.join(lowest, "root").select("fingerprint", "lowest")
-    # Written first, for then the join below reads two shuffles, and adaptive execution splits its hot keys.
     component = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest", "first_id").alias("component_id")
+        "fingerprint", F.coalesce("lowest", "first_id").alias("component_id"), "copies"
     ).checkpoint()
-    return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    is_hot = F.col("copies") > max(1, prints.count() // HOT_SHARE)
+    hot, others = (F.broadcast(component.where(is_hot)), component.where(~is_hot))
+    found = prints.join(hot, "fingerprint").union(prints.join(hot, "fingerprint", "left_anti").join(others, "fingerprint"))
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def _links(prints: DataFrame, radius: int, block: int) -> DataFrame:
