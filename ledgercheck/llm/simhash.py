@@ -107,7 +107,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, block: i
         "fingerprint", F.coalesce("lowest", "first_id").alias("component_id"), "copies"
     ).checkpoint()
     is_hot = F.col("copies") > max(1, prints.count() // HOT_SHARE)
-    hot, others = (F.broadcast(component.where(is_hot)), component.where(~is_hot))
+    hot, others = F.broadcast(component.where(is_hot)), component.where(~is_hot)
     found = prints.join(hot, "fingerprint").union(prints.join(hot, "fingerprint", "left_anti").join(others, "fingerprint"))
     return found.select("doc_id", "fingerprint", "component_id")
 
