@@ -63,19 +63,26 @@ def rejection_rate_long(results: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("transaction_type"), F.desc("rejection_rate_pct"))
 
 
-def rejection_rate_pivot(results: DataFrame, categories: list[str] | None = None) -> DataFrame:
+MAX_PIVOT_CATEGORIES = 10_000
+
+
+def rejection_rate_pivot(results: DataFrame, categories: list[str] | None = None,
+                         max_categories: int = MAX_PIVOT_CATEGORIES) -> DataFrame:
     """The same rate with types as rows and merchant categories as columns.
 
     Tables name columns without regard to case. Of categories that differ in
     case alone, the first in code order keeps its name; the others get their
     number in brackets, such as ``grocery (2)``. Passing ``categories`` avoids
-    the extra job that finds them.
+    the extra job that finds them. More than ``max_categories`` are an error, for each
+    is a column; ``rejection_rate_long`` has no such limit.
     """
     category = F.coalesce(F.col("merchant_category"), F.lit(NO_CATEGORY))
     rate = F.round(F.avg(F.when(F.col("validation_status") == "REJECTED", 1.0).otherwise(0.0)) * 100, 1)
     keyed = results.withColumn("_l_category", category)
     if categories is None:
-        categories = [r[0] for r in keyed.select("_l_category").distinct().collect()]
+        categories = [r[0] for r in keyed.select("_l_category").distinct().limit(max_categories + 1).collect()]
+    if len(categories) > max_categories:
+        raise ValueError(f"more than {max_categories} merchant categories for one table; use rejection_rate_long")
     rates = keyed.groupBy("transaction_type").pivot("_l_category", sorted(categories)).agg(rate)
     taken, names = {"transaction_type"}, ["transaction_type"]
     for c in sorted(categories):

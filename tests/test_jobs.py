@@ -253,3 +253,9 @@ def test_all_channels_tie_order(spark, odd_tx):
     assert got["online:1"].daily_accumulated_usd == 90000.0
     assert got["online:1"].violated_rules == "RG-002" and got["core:f.csv:2"].validation_status == "APPROVED"
     assert got["csv:p.csv:3"].validation_status == "ERROR"
+
+
+def test_pivot_refuses_more_categories_than_columns_allow(odd_tx):
+    results = val.validate_batch(odd_tx)
+    with pytest.raises(ValueError, match="rejection_rate_long"):
+        reports.rejection_rate_pivot(results, max_categories=3)
