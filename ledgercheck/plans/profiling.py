@@ -8,6 +8,8 @@ one task; the approximate jobs in ``approx`` trade exactness for one pass.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,32 +36,28 @@ def dataset_overview(transactions: DataFrame) -> DataFrame:
 
 
 def column_quality(transactions: DataFrame) -> DataFrame:
-    """Per column: Spark type, nulls (NaN included), null share and distinct values."""
-    fields = transactions.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        value = nan_to_null(c) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c
-        aggs.append(F.count_if(value.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(value).alias(f"d{i}"))
-    wide = transactions.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col(f"n{i}").alias("null_count"),
-                F.col(f"d{i}").alias("distinct_values"),
-                F.lit(i).alias("position"),
-            )
-            for i, f in enumerate(fields)
-        ]
+    """Per column: Spark type, nulls (NaN included), null share and distinct values.
+
+    Each column is counted by itself, reading no other, so a task holds the
+    distinct values of one column of its rows, not of all columns at once.
+    """
+    return reduce(DataFrame.union, [
+        _one_column(transactions, f, i) for i, f in enumerate(transactions.schema.fields)
+    ]).orderBy("position").drop("position")
+
+
+def _one_column(transactions: DataFrame, field: T.StructField, position: int) -> DataFrame:
+    c = F.col(field.name)
+    value = nan_to_null(c) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else c
+    counts = transactions.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.isnull("value"), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"),
     )
-    long = wide.select("_rows", F.inline(rows))
-    return long.orderBy("position").select(
-        "column_name", "data_type", "null_count",
-        F.round(F.try_divide(F.col("null_count") * 100.0, F.col("_rows")), 2).alias("null_pct"),
-        "distinct_values",
+    return counts.select(
+        F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"), "null_count",
+        F.round(F.try_divide(F.col("null_count") * 100.0, F.col("rows")), 2).alias("null_pct"),
+        "distinct_values", F.lit(position).alias("position"),
     )
 
 

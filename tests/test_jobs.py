@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercheck.operators.rules import CRITICA, RULE_META
-from ledgercheck.plans import channels, configurations, effectiveness, incremental, reports
+from ledgercheck.plans import channels, configurations, effectiveness, incremental, profiling, reports
 from ledgercheck.plans import validation as val
 from ledgercheck.sources import results
 
@@ -259,3 +259,16 @@ def test_pivot_refuses_more_categories_than_columns_allow(odd_tx):
     results = val.validate_batch(odd_tx)
     with pytest.raises(ValueError, match="rejection_rate_long"):
         reports.rejection_rate_pivot(results, max_categories=3)
+
+
+def test_column_quality_counts_each_column_by_itself(spark):
+    rows = spark.createDataFrame(
+        [("a", 1.0, 1), ("A", float("nan"), 1), (None, None, 1), ("a", 1.0, None), ("", -0.0, 2), ("a ", 0.0, 2)],
+        "name string, amount double, age bigint")
+    report = profiling.column_quality(rows)
+    assert [tuple(r) for r in report.collect()] == [
+        ("name", "string", 1, 16.67, 4), ("amount", "double", 2, 33.33, 2), ("age", "bigint", 1, 16.67, 2)]
+    # An Expand would give every task the distinct values of all columns together.
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in profiling.column_quality(rows.limit(0)).collect()] == [
+        ("name", "string", 0, None, 0), ("amount", "double", 0, None, 0), ("age", "bigint", 0, None, 0)]
