@@ -8,12 +8,18 @@ account is a group of its own.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.parse import nan_to_null
 from ..operators.rules import RULE_IDS
 from ..operators.running_total import contribution
+from ..session import checkpoint_folder
 from .validation import summary_columns
 
 NO_CATEGORY = "(sin categoria)"
@@ -75,24 +81,49 @@ def rejection_rate_pivot(results: DataFrame, categories: list[str] | None = None
     number in brackets, such as ``grocery (2)``. Passing ``categories`` avoids
     the extra job that finds them. More than ``max_categories`` are an error, for each
     is a column; ``rejection_rate_long`` has no such limit.
+
+    The rates of a type are one array until they are checkpointed, and become
+    columns last: Spark's driver describes each step of a plan with the names of all
+    its columns, again after every stage, and thousands of long names fill it.
     """
     category = F.coalesce(F.col("merchant_category"), F.lit(NO_CATEGORY))
-    rate = F.round(F.avg(F.when(F.col("validation_status") == "REJECTED", 1.0).otherwise(0.0)) * 100, 1)
-    keyed = results.withColumn("_l_category", category)
     if categories is None:
-        categories = [r[0] for r in keyed.select("_l_category").distinct().limit(max_categories + 1).collect()]
+        categories = [r[0] for r in results.select(category).distinct().limit(max_categories + 1).collect()]
     if len(categories) > max_categories:
         raise ValueError(f"more than {max_categories} merchant categories for one table; use rejection_rate_long")
-    rates = keyed.groupBy("transaction_type").pivot("_l_category", sorted(categories)).agg(rate)
-    taken, names = {"transaction_type"}, ["transaction_type"]
-    for c in sorted(categories):
+    digests = {c: hashlib.sha256(c.encode()).hexdigest() for c in sorted(categories)}
+    place = {digest: i for i, digest in enumerate(sorted(digests.values()))}
+    rejected = F.when(F.col("validation_status") == "REJECTED", 1.0).otherwise(0.0)
+    rows = results.select("transaction_type", F.sha2(category, 256).alias("_l_category"), rejected.alias("_l_rejected"))
+    # One row without a verdict for each cell, so that every type has all the categories asked for and no others.
+    cells = results.select("transaction_type").distinct().select(
+        "transaction_type", F.explode(F.split(F.lit(" ".join(place)), " ")), F.lit(None).cast("double"))
+    rates = (
+        rows.union(cells).groupBy("transaction_type", "_l_category")
+        .agg(F.round(F.avg("_l_rejected") * 100, 1).alias("_l_rate"), F.bool_or(F.isnull("_l_rejected")).alias("_l_asked"))
+        .where("_l_asked")
+        .groupBy("transaction_type")
+        .agg(F.array_sort(F.collect_list(F.struct("_l_category", "_l_rate")))["_l_rate"].alias("_l_rates"))
+        .orderBy(F.asc_nulls_last("transaction_type"))
+    )
+    taken, fields = {"transaction_type"}, [T.StructField("transaction_type", results.schema["transaction_type"].dataType)]
+    for c in digests:
         name, number = c, 1
         while name.lower() in taken:
             number += 1
             name = f"{c} ({number})"
         taken.add(name.lower())
-        names.append(name)
-    return rates.toDF(*names).orderBy(F.asc_nulls_last(F.col("transaction_type")))
+        fields.append(T.StructField(name, T.DoubleType()))
+    order = [place[digest] for digest in digests.values()]
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column(1).flatten()
+            columns = [batch.column(0), *(cells[i :: len(order)] for i in order)]
+            yield pa.RecordBatch.from_arrays(columns, [str(i) for i in range(len(columns))])
+
+    checkpoint_folder(results.sparkSession)
+    return rates.checkpoint().mapInArrow(widen, T.StructType(fields))
 
 
 def _listed(results: DataFrame) -> Column:

@@ -272,3 +272,19 @@ def test_column_quality_counts_each_column_by_itself(spark):
     assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in profiling.column_quality(rows.limit(0)).collect()] == [
         ("name", "string", 0, None, 0), ("amount", "double", 0, None, 0), ("age", "bigint", 0, None, 0)]
+
+
+def test_pivot_plan_does_not_repeat_long_names(spark):
+    category = "market " * 100
+    results = spark.createDataFrame(
+        [("PAYMENT", category, "REJECTED"), ("PAYMENT", category, "APPROVED"), ("PAYMENT", None, "REVIEW"), (None, "fuel", "REJECTED")],
+        "transaction_type string, merchant_category string, validation_status string")
+    table = reports.rejection_rate_pivot(results)
+    assert table.columns == ["transaction_type", "(sin categoria)", "fuel", category]
+    assert [tuple(r) for r in table.collect()] == [("PAYMENT", 0.0, None, 50.0), (None, None, 100.0, None)]
+    chosen = reports.rejection_rate_pivot(results, ["fuel", "travel"])
+    assert [r.asDict() for r in chosen.collect()] == [
+        {"transaction_type": "PAYMENT", "fuel": None, "travel": None}, {"transaction_type": None, "fuel": 100.0, "travel": None}]
+    # The driver keeps a description of every plan, which lists all columns of each step.
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    assert table._jdf.queryExecution().explainString(mode).count(category) <= 2
