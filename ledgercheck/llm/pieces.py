@@ -208,31 +208,21 @@ def decode(encoded: DataFrame, model: Model) -> DataFrame:
     space, the character it stands for in the model. Null ids count as none.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelt = [
-            bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode() if kind in (NORMAL, USER_DEFINED)
-            else " ⁇ ".encode() if kind == UNKNOWN else b""
-            for p, _, kind in model.pieces
-        ]
-        for batch in _parts(batches):
-            texts = [
-                b"".join(map(spelt.__getitem__, ids or ())).decode("utf-8", "replace") for ids in _lists(batch.column(1))
-            ]
-            if model.dummy_prefix:
-                texts = [t[1:] if t[:1] == " " else t for t in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    spelt = [
+        bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode() if kind in (NORMAL, USER_DEFINED)
+        else " ⁇ ".encode() if kind == UNKNOWN else b""
+        for p, _, kind in model.pieces
+    ]
+    # In hexadecimal, for a piece can be a single byte of a character.
+    table = F.split(F.lit(",".join(s.hex() for s in spelt)), ",")
+    joined = F.array_join(F.transform(F.coalesce("ids", F.array().cast("array<int>")), lambda i: table[i]), "")
+    text = F.make_valid_utf8(F.unhex(joined).cast("string"))
+    if model.dummy_prefix:
+        text = F.regexp_replace(text, r"\A ", "")
+    return encoded.select("doc_id", "ids", text.alias("decoded"))
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low in range(0, len(batch), ROWS_AT_ONCE):
             yield batch.slice(low, ROWS_AT_ONCE)
-
-
-def _lists(column: pa.Array) -> Iterator[list[int]]:
-    ends = column.offsets.to_numpy()
-    ids = column.values.to_numpy(zero_copy_only=False)
-    for low, high in zip(ends, ends[1:]):
-        yield ids[low:high].tolist()

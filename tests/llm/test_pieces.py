@@ -63,6 +63,20 @@ def test_round_trip_of_odd_rows(spark):
     assert all(r.ids == [] for r in rows if not r.decoded)
 
 
+def test_decoding_needs_no_python_worker(spark):
+    model = pieces.load_model(PATH)
+    single = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(model.pieces) if kind == pieces.BYTE}
+    # Made-up ids: a whole character, and bytes that are none.
+    texts = ["é".encode(), b" a\xc3", b"\xe9\x9b", b"\xf0\x9fb\xff", b"  ", b""]
+    encoded = spark.createDataFrame(
+        [(k, [single[b] for b in text]) for k, text in enumerate(texts)] + [(len(texts), None)], "doc_id long, ids array<int>")
+    decoded = pieces.decode(encoded, model)
+    got = {r.doc_id: r.decoded for r in decoded.collect()}
+    assert got == {k: text.decode("utf-8", "replace").removeprefix(" ") for k, text in enumerate([*texts, b""])}
+    # Beside the encoder's worker, a second one for each task would take as much memory again.
+    assert "MapInArrow" not in decoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_models_that_rewrite_texts_are_refused(tmp_path):
     proto = sentencepiece_model_pb2.ModelProto()
     proto.ParseFromString(open(PATH, "rb").read())
